@@ -59,8 +59,9 @@ def status_as_of(keys: DataFrame, statuses: DataFrame) -> DataFrame:
     the product had no status yet).
     """
     order = F.col("arrival") if "arrival" in statuses.columns else F.col("offset")
+    # A status row outside any cycle (null cycle_id) never applies.
     per_cycle = (
-        statuses.where(F.col("id").isNotNull())
+        statuses.where(F.col("id").isNotNull() & F.col("cycle_id").isNotNull())
         .groupBy(F.col("id").alias("product_id"), "cycle_id")
         .agg(F.max_by(F.struct(*[F.col(c) for c in STATUS_CARRIED]), order).alias("_st"))
         .withColumn("_kind", F.lit(0))
