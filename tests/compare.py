@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -45,21 +46,46 @@ def _norm(v):
     return v
 
 
-def spark_rows(df) -> tuple[list[str], Counter]:
+def _canonical_json(text):
+    """JSON text in one canonical form, so member order and spacing do not matter."""
+    if text is None:
+        return None
+    return json.dumps(_numbers(json.loads(text)), sort_keys=True)
+
+
+def _numbers(v):
+    if isinstance(v, dict):
+        return {k: _numbers(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_numbers(x) for x in v]
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return float(v)
+    return v
+
+
+def _row(values, cols, json_cols):
+    return tuple(_canonical_json(v) if c in json_cols else _norm(v) for c, v in zip(cols, values))
+
+
+def spark_rows(df, json_cols=()) -> tuple[list[str], Counter]:
     rows = df.collect()
-    return list(df.columns), Counter(tuple(_norm(x) for x in r) for r in rows)
+    cols = list(df.columns)
+    return cols, Counter(_row(r, cols, json_cols) for r in rows)
 
 
-def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
+def duck_rows(con, sql: str, json_cols=()) -> tuple[list[str], Counter]:
     rel = con.sql(sql)
     cols = list(rel.columns)
-    return cols, Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
+    return cols, Counter(_row(r, cols, json_cols) for r in rel.fetchall())
+
 
+def assert_same(df, con, sql: str, json_cols=()) -> int:
+    """Assert equal columns and equal multisets of rows; return the row count.
 
-def assert_same(df, con, sql: str) -> int:
-    """Assert equal columns and equal multisets of rows; return the row count."""
-    s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duck_rows(con, sql)
+    Columns named in ``json_cols`` hold JSON text and compare as parsed JSON.
+    """
+    s_cols, s_rows = spark_rows(df, json_cols)
+    d_cols, d_rows = duck_rows(con, sql, json_cols)
     assert s_cols == d_cols, (s_cols, d_cols)
     only_spark = s_rows - d_rows
     only_duck = d_rows - s_rows

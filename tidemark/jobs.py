@@ -14,6 +14,10 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from tidemark import schemas
+from tidemark.functions import transforms
 from tidemark.operators import clock as clk
 from tidemark.operators import decode, enrich, feed, status, summary
 from tidemark.plans import market
@@ -68,6 +72,7 @@ def decode_status_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_price_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trades; the job fails at the first undecodable price message, naming its position."""
     d = decode.decode_prices_strict(_log(spark, tables_dir))
     return d.select("partition", "offset", "product_id", "time", "price", "last_size")
 
@@ -92,6 +97,18 @@ def price_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.price_line_rejects(tables.read_price_lines(spark, tables_dir))
 
 
+def price_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode.price_schema_profile(tables.read_price_lines(spark, tables_dir))
+
+
+def price_lines_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode.price_lines_inferred(tables.read_price_lines(spark, tables_dir))
+
+
+def decode_payloads_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode.decode_payloads_extended(tables.read_price_lines(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- status
 
 def latest_product_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,6 +217,23 @@ def summary_restart_replay(spark: SparkSession, tables_dir: str, restart_cycle=N
     return market.summary_restart_replay(_log(spark, tables_dir), _cycles(spark, tables_dir), restart_cycle)
 
 
+# ------------------------------------------------------------- transforms
+
+def table_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrichment as a user function from two tables to the enriched-trade schema."""
+    log = _log(spark, tables_dir)
+    prices = decode.decode_prices(log)
+    latest = status.latest_product_status(decode.decode_statuses(log))
+    return transforms.table_transform(enrich.enrich_prices, schemas.ENHANCED_PRICE, prices, latest)
+
+
+def series_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct quote currencies the as-of enriched trades touch, as one typed column."""
+    enriched = market.enriched_as_of_cycle(_log(spark, tables_dir))
+    touched = enriched.where(F.col("quote_currency").isNotNull())
+    return transforms.series_transform(touched, lambda d: d["quote_currency"], T.StringType(), "quote_currency").distinct()
+
+
 # ------------------------------------------------------------------- feed
 
 def _frames(spark, d):

@@ -47,13 +47,19 @@ def price_rejects(log: DataFrame) -> DataFrame:
 
 
 def decode_prices_strict(log: DataFrame) -> DataFrame:
-    """Typed trades, or a ``ValueError`` naming a rejected message.
+    """Typed trades; the job fails at the first rejected message, naming it.
 
-    The check runs one job that stops at the first rejected row
-    (``limit(1)``), so a clean log costs one extra scan of the price topic.
+    The check is a filter evaluated with the decode in the same pass:
+    ``raise_error`` fires inside the task that meets a rejected row, so the
+    job stops there and returns nothing, and a clean log costs no extra scan.
     """
-    codec.raise_on_rejects(price_rejects(log), ["partition", "offset"], "price message")
-    return decode_prices(log)
+    d = _decoded(log, "price", schemas.PRICE)
+    message = F.concat(
+        F.lit("cannot decode price message at partition="), F.col("partition").cast("string"),
+        F.lit(", offset="), F.col("offset").cast("string"), F.lit(": "), F.col("reason"),
+    )
+    checked = d.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).isNull())
+    return checked.drop("reason")
 
 
 def demux_with_reason(log: DataFrame) -> DataFrame:
@@ -189,3 +195,60 @@ def price_line_rejects(lines: DataFrame) -> DataFrame:
 def price_lines_strict(lines: DataFrame) -> DataFrame:
     codec.raise_on_rejects(price_line_rejects(lines), ["file_name", "line_no"], "capture line")
     return jsonl_price_load(lines)
+
+
+# ------------------------------------------------------- no declared schema
+
+def clean_objects(lines: DataFrame) -> DataFrame:
+    """Capture lines that are one JSON object once cleaned, with the parsed ``_v``."""
+    from tidemark.functions import inference
+
+    cleaned = lines.select("file_name", "line_no", clean_line(F.col("line")).alias("_clean"))
+    staged = codec.evaluate_once(cleaned, ["file_name", "line_no", "_clean"],
+                                 {"_v": inference.parse_object(F.col("_clean"))})
+    return staged.where(F.col("_v").isNotNull())
+
+
+def price_schema_profile(lines: DataFrame) -> DataFrame:
+    """Each top-level member of the capture lines: how many lines have it and its JSON kinds."""
+    from tidemark.functions import inference
+
+    return inference.member_profile(clean_objects(lines), "_v").select("field", "lines", "kinds")
+
+
+def price_lines_inferred(lines: DataFrame) -> DataFrame:
+    """Capture lines decoded with the schema inferred from all of them; quoted numbers stay text."""
+    from tidemark.functions import inference
+
+    objects = clean_objects(lines).persist()
+    schema = inference.inferred_schema(objects, "_v")
+    out = objects.select("file_name", "line_no", F.from_json("_clean", schema).alias("_r"))
+    return out.select("file_name", "line_no", *[F.col("_r")[f.name].alias(f.name) for f in schema.fields])
+
+
+def decode_payloads_extended(lines: DataFrame, schema: T.StructType = schemas.PRICE) -> DataFrame:
+    """Lines decoded against ``schema`` plus every undeclared member found in the data.
+
+    Declared fields follow the strict rules of the typed decode (rejected
+    lines drop out); undeclared members keep the inferred type, text for
+    quoted values.
+    """
+    from tidemark.functions import inference
+
+    objects = clean_objects(lines)
+    declared = set(schema.names)
+    inferred = inference.inferred_schema(objects, "_v")
+    extra = T.StructType([f for f in inferred.fields if f.name not in declared])
+    d = decode_price_lines_with_reason(lines) if schema == schemas.PRICE else None
+    if d is None:
+        cleaned = lines.select("file_name", "line_no", "line", clean_line(F.col("line")).alias("_clean"))
+        cleaned = cleaned.where(F.col("_clean") != F.lit(""))
+        d = codec.with_decoded(cleaned, schema, text_col="_clean", keep=["file_name", "line_no", "line"])
+    ok = d.where(F.col("reason").isNull())
+    with_extra = ok.select(
+        "file_name", "line_no", *schema.names,
+        F.from_json(clean_line(F.col("line")), extra).alias("_x"),
+    )
+    return with_extra.select(
+        "file_name", "line_no", *schema.names, *[F.col("_x")[f.name].alias(f.name) for f in extra.fields]
+    )

@@ -107,6 +107,17 @@ SUMMARY_COLUMNS = [
     "last_trade_at",
 ]
 
+# The enriched ("enhanced") trade: a trade with its product's quote currency.
+ENHANCED_PRICE = T.StructType(
+    [
+        T.StructField("product_id", T.StringType()),
+        T.StructField("time", T.TimestampType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("last_size", T.DoubleType()),
+        T.StructField("quote_currency", T.StringType()),
+    ]
+)
+
 SUMMARY = T.StructType(
     [
         T.StructField("quote_currency", T.StringType()),

@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A JSON object whose member repeats keeps the last value, as most JSON
+    # readers do, instead of failing to parse.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
