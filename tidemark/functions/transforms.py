@@ -2,7 +2,8 @@
 
 * ``table_transform``: a function from one or more DataFrames to a
   DataFrame, conformed to a declared schema with ``DataFrame.to`` (columns
-  matched by name, reordered and cast; a missing column is an error), so
+  matched by name, reordered and cast; a value that does not cast is an
+  error), so
   an empty result still carries the declared columns and types.
 * ``series_transform``: a function returning one column, cast to a
   declared type; an empty input gives an empty, typed one-column table.
