@@ -82,7 +82,10 @@ def test_rejects_and_strict_mode(spark):
     ])
     rejects = {(r.topic, r.offset): r.reason for r in decode.message_rejects(log).collect()}
     assert rejects == {("price", 1): "bad_number", ("status", 2): "bad_number", ("price", 3): "bad_time"}
-    with pytest.raises(PySparkException, match="partition=0, offset=1"):
+    # The job stops in whichever task meets a rejected price message first,
+    # so the error names one of them: offset 1 (bad number) or 3 (bad time).
+    with pytest.raises(PySparkException,
+                       match=r"price message at partition=0, offset=(1: bad_number|3: bad_time)"):
         decode.decode_prices_strict(log).collect()
     clean = _log(spark, [("price", b'{"product_id":"A-USD","price":"1"}'), ("price", None)])
     assert [r.price for r in decode.decode_prices_strict(clean).collect()] == [1.0]

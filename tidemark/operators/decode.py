@@ -47,11 +47,13 @@ def price_rejects(log: DataFrame) -> DataFrame:
 
 
 def decode_prices_strict(log: DataFrame) -> DataFrame:
-    """Typed trades; the job fails at the first rejected message, naming it.
+    """Typed trades; the job fails on a rejected message, naming it and its reason.
 
     The check is a filter evaluated with the decode in the same pass:
-    ``raise_error`` fires inside the task that meets a rejected row, so the
-    job stops there and returns nothing, and a clean log costs no extra scan.
+    ``raise_error`` fires inside the first task that meets a rejected row, so
+    the job stops there and returns nothing, and a clean log costs no extra
+    scan.  With several rejected messages the one named is the one met first
+    by any task.
     """
     d = _decoded(log, "price", schemas.PRICE)
     message = F.concat(

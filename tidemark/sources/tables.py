@@ -28,10 +28,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a scan over the cluster's cores when it has fewer splits than cores.
+
+    A table stored as one large row group scans as a single task, which
+    would leave the JSON decoding on one core.  When the scan already has at
+    least as many splits as the cluster has cores (any large table) it is
+    returned unchanged, so this never adds a shuffle at scale.  Hashing on
+    the message position keeps the spread deterministic across task retries.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_topic_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored message log with the envelope schema."""
     apply_defaults(spark)
-    return spark.read.schema(schemas.ENVELOPE).parquet(table_path(tables_dir, "topic_log"))
+    log = spark.read.schema(schemas.ENVELOPE).parquet(table_path(tables_dir, "topic_log"))
+    return spread(log, "partition", "offset")
 
 
 def read_poll_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,12 +57,14 @@ def read_poll_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_defaults(spark)
-    return spark.read.schema(schemas.FEED_FRAMES).parquet(table_path(tables_dir, "feed_frames"))
+    frames = spark.read.schema(schemas.FEED_FRAMES).parquet(table_path(tables_dir, "feed_frames"))
+    return spread(frames, "connection_id", "seq")
 
 
 def read_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_defaults(spark)
-    return spark.read.schema(schemas.PRICE_LINES).parquet(table_path(tables_dir, "price_lines"))
+    lines = spark.read.schema(schemas.PRICE_LINES).parquet(table_path(tables_dir, "price_lines"))
+    return spread(lines, "file_name", "line_no")
 
 
 def topic_filter(log: DataFrame, topic: str = "price") -> DataFrame:
