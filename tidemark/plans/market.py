@@ -95,11 +95,23 @@ def history_expiry_schedule(log: DataFrame, cycles: DataFrame, window: timedelta
 
 
 def late_trades_audit(log: DataFrame, cycles: DataFrame, window: timedelta = summary.DEFAULT_WINDOW) -> DataFrame:
-    """Too-late enriched trades and whether their currency's summary was still emitted."""
+    """Too-late enriched trades and whether their currency's summary was still emitted.
+
+    A summary is emitted for a late trade's ``(cycle, currency)`` when the
+    cycle is live and the currency has retained rows at that cycle, so the
+    summary is computed for those pairs only, from the same enriched trades
+    (one decode of the log; identical exchanges are reused).
+    """
     clock = clock_now(log, cycles)
     bounds = clk.clock_bounds(clock)
-    late = summary.late_trades(enriched_as_of_cycle(log), clock, window, bounds)
-    emitted = summary_backfill(log, cycles, window).select(
+    enriched = enriched_as_of_cycle(log)
+    late = summary.late_trades(enriched, clock, window, bounds)
+    live = clock.where(F.col("live")).select("cycle_id")
+    emit = (
+        late.where(F.col("quote_currency").isNotNull()).select("cycle_id", "quote_currency").distinct()
+        .join(live, "cycle_id", "left_semi")
+    )
+    emitted = summary.summaries_by_cycle(enriched, clock.select("cycle_id", "now"), emit, window, bounds).select(
         "cycle_id", "quote_currency", F.lit(True).alias("emitted")
     )
     out = late.join(emitted, ["cycle_id", "quote_currency"], "left")
