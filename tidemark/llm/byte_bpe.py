@@ -46,7 +46,7 @@ class BytePairVocabulary:
         self.edges: dict[int, dict[bytes, list[tuple[bytes, int]]]] = {-1: {}, 0: {}}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.find_pieces = regex.compile(pattern).findall
-        self.pieces = Cache(lambda piece: b"".join(map(self.packed.__getitem__, self.encode_piece(piece.encode()))))
+        self.pieces = Cache(lambda piece: self.pack(self.encode_piece(piece.encode())))
         self.spaced_words = Cache(self.encode_spaced_word)
 
     def merge(self, piece: bytes, parts_left: int = 1) -> list[bytes]:
@@ -132,8 +132,15 @@ class BytePairVocabulary:
                 at -= lengths[token]
                 last = tokens[-1] if tokens else None
 
+    def pack(self, tokens: list[int]) -> bytes:
+        return b"".join([self.packed[t] for t in tokens])
+
     def encode_spaced_word(self, word: str) -> bytes | None:
         """Ids of a space and the word after it, or None where white space beside the space would change the split."""
+        if word.isalpha():  # one piece
+            return self.pack(self.encode_piece(b" " + word.encode()))
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            return self.spaced_words[word[:-1]] + self.pieces[word[-1]]
         if not word or word[0].isspace() or word[-1].isspace():
             return None
         return self.encode_pieces(" " + word)
