@@ -123,7 +123,7 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray, str]], dimensions: int = 16
     return LanguageModel(languages, (embeddings @ weights / heat).astype(np.float32), bias / heat, least)
 
 
-def train(docs: DataFrame, per_language: int = 600, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 400, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
     """Fit on at most about ``per_language`` texts of each language named in ``docs``."""
 
     @F.pandas_udf("buckets array<int>, counts array<int>")

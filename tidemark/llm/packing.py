@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,13 @@ from tokenizers import Tokenizer
 from tidemark.llm.common import PerWorker, read_small_file, whole_text
 
 #: Pieces that wait in a task to be packed together.
-POOL = 4096
-CACHED_WORDS = 500_000
+POOL = 2048
+CACHED_WORDS = 350_000
+STOPS = (b".", b",")
+#: Byte-level vocabularies write visible Latin-1 characters as they are and the other bytes from U+0100 on.
+BYTE_NAMES = [chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else "" for b in range(256)]
+for _n, _b in enumerate([b for b, name in enumerate(BYTE_NAMES) if not name]):
+    BYTE_NAMES[_b] = chr(256 + _n)
 
 
 @dataclass(frozen=True)
@@ -45,26 +51,40 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.words: dict[bytes, bytes] = {}
         self.last_words: dict[bytes, bytes] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.stops = {s: b"".join(self.packed[i] for i in self.tokenizer.encode(s.decode(), add_special_tokens=False).ids) for s in STOPS}
 
-    def packed(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def model_letters(self, word: bytes) -> str | None:
+        """A word of letters alone as the model sees it: composed, in lower case, one character per byte."""
+        if word.isalpha():
+            return word.decode()
+        text = "".join(map(str.lower, normalize("NFC", word.decode())))
+        return "".join(map(BYTE_NAMES.__getitem__, text.encode())) if text.isalpha() else None
 
     def learn(self, words: set[bytes]) -> None:
-        """Keep the ids of new words; a full table starts anew and takes over what is asked for again."""
-        if len(self.words) + len(words) > CACHED_WORDS:
-            self.last_words, self.words = self.words, {}
-        again = {w: self.last_words[w] for w in words if w in self.last_words}
-        new = [w for w in words if w not in again]
-        self.words |= again | dict(zip(new, self.packed(new)))
+        """Keep the ids of new words, taking over those that the last table had."""
+        new = []
+        for w in words:
+            if w in self.last_words:
+                self.words[w] = self.last_words[w]
+            elif w[-1:] in STOPS and w[:-1] in self.words and w[-2:-1].isalpha():  # a token of its own after a letter
+                self.words[w] = self.words[w[:-1]] + self.stops[w[-1:]]
+            elif letters := self.model_letters(w):
+                self.words[w] = b"".join([self.packed[x.id] for x in self.tokenizer.model.tokenize(letters)])
+            else:
+                new.append(w)
+        for w, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            self.words[w] = b"".join([self.packed[i] for i in found.ids])
 
     def encode(self, text: str) -> bytes:
+        """Packed ids of a text; a full table of words starts anew."""
         words = text.encode().lower().split()
-        ids = list(map(self.words.get, words))
-        if None in ids:
-            self.learn({w for w, found in zip(words, ids) if found is None})
-            ids = [self.words[w] if found is None else found for w, found in zip(words, ids)]
-        return b"".join(ids)
+        own = set(words)
+        if new := own.difference(self.words):
+            if len(self.words) + len(new) > CACHED_WORDS:
+                self.last_words, self.words, new = self.words, {}, own
+            self.learn(new)
+        return b"".join(map(self.words.__getitem__, words))
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text", to: str = "token_ids") -> DataFrame:
