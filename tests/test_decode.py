@@ -47,15 +47,19 @@ def test_edge_cases(spark):
     assert r[15].reason == "bad_time"
 
 
-def test_empty_decimal_is_null(spark):
-    # The single-envelope case: one float field sent as empty text.
-    log = spark.createDataFrame(
-        [(datetime(2025, 10, 10), b'{"foo": ""}', "topic1")], "timestamp timestamp, value binary, topic string"
-    )
-    foo = T.StructType([T.StructField("foo", T.DoubleType())])
-    msgs = log.where(F.col("topic") == "topic1")
-    rows = codec.with_decoded(msgs, foo, binary_col="value").collect()
-    assert [(r.foo, r.reason) for r in rows] == [(None, None)]
+def test_loose_json_is_rejected(spark):
+    # Malformed on purpose: forms that lenient readers and casts accept.
+    payloads = [b'{"x":"1.5d"}', b'{"x":"1f"}', b'{"x":"0x1p3"}', b'{"x":"\\t1"}', b"{'x':'1'}", b'{"x":"1"}{"x":"2"}', b'{"x":"1"} end', b'{"x":"1"},{"x":"2"}']
+    rows = _decode(spark, payloads)
+    assert all(r.reason is not None for r in rows.values()), rows
+    fine = _decode(spark, [b'{"x":"1e3"}', b'{"x":-2.50 }', b' {"x":"1","o":{"a":{}}} \n'])
+    assert [(r.x, r.reason) for r in fine.values()] == [(1000.0, None), (-2.5, None), (1.0, None)]
+
+
+def test_bare_numbers_keep_their_text(spark):
+    df = spark.createDataFrame([('{"x": 9.249020, "s": "\\"x\\": 1.0"}',)], "j string")
+    row = df.select(codec.parse_wire(F.col("j"), XST).alias("p")).select("p.x", "p.s").first()
+    assert (row.x, row.s) == ("9.249020", '"x": 1.0')
 
 
 def _log(spark, rows):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from tidemark.plans import market as plans
 from tidemark.streaming import market
+from tidemark.streaming import stateful
 from tidemark.streaming import status as status_stream
 
 from market_rows import (
@@ -77,6 +80,33 @@ def test_retried_batch_changes_nothing(spark, tmp_path):
     assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
 
 
+def test_empty_batches_hand_the_state_on_and_old_states_go(spark, tmp_path):
+    job = market.MarketStream(str(tmp_path / "run"), market.poll_cycle_clock(scenario_poll_cycles(spark)))
+    log = scenario_log(spark)
+    parts = [log.limit(0), log.where("cycle_id <= 2"), log.limit(0), log.where("cycle_id > 2")]
+    for batch_id, part in enumerate(parts):
+        job(part, batch_id)
+    assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
+    assert sorted(p.name for p in (tmp_path / "run" / "state").iterdir()) == ["batch=2", "batch=3"]
+
+
+def test_keyed_state_ignores_chunk_sizes(spark, tmp_path):
+    rows = [("A", i % 2, datetime(2026, 1, 1, 0, i), float(i), datetime(2026, 1, 2, i % 2)) for i in range(40)]
+    schema = "product_id string, cycle_id long, time timestamp, last_size double, now timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        source = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        tally = stateful.stateful_transform(source, ["product_id"], stateful.trades_by_cycle, stateful.trade_tally, stateful.TALLY_OUTPUT, stateful.TALLY_STATE)
+        query = tally.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True)
+        market.run_to_end(query.start(str(tmp_path / "out")))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    found = spark.read.parquet(str(tmp_path / "out")).orderBy("cycle_id").collect()
+    assert [(r.cycle_id, r.trades, r.volume) for r in found] == [(0, 20, 380.0), (1, 40, 780.0)]
+
+
 def test_latest_status_stream(spark, tmp_path):
     log_dir = str(tmp_path / "log")
     _write_cycles(spark, log_dir, sorted(SCENARIO))

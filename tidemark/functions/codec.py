@@ -60,27 +60,55 @@ def payload_text(value: Column) -> tuple[Column, Column]:
     return valid, F.when(valid, raw)
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether nothing but white space follows the first JSON object of a text.
+
+    JSON readers stop at the end of an object.  Only texts with something after
+    a closing brace are parsed again, as the one element of an array.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(array, "$[0]", "variant").isNotNull() & F.try_variant_get(array, "$[1]", "variant").isNull()
+    return F.when(text.rlike(r"\}\s*\S"), F.coalesce(alone, F.lit(False))).otherwise(F.lit(True))
+
+
+def quote_bare_numbers(text: Column, schema: T.StructType) -> Column:
+    """Put bare numbers of the schema's numeric members in quotes, so that they keep their literal text."""
+    names = "|".join(f.name for f in schema.fields if isinstance(f.dataType, _NUMERIC))
+    if not names:
+        return text
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
+
+
 def parse_wire(text: Column, schema: T.StructType) -> Column:
     """Parse JSON text against the wire form of ``schema``.
 
+    Numbers keep their literal text.  Text after the object and single-quoted
+    names or values make the text invalid.
+
     The result carries an extra ``_corrupt_record`` member that holds the
     text whenever it is not one JSON object (truncated, array, scalar).
     Empty or blank text parses to a null struct.
     """
     wire = T.StructType(list(wire_schema(schema).fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    return F.from_json(F.when(is_one_value(text), quote_bare_numbers(text, schema)), wire, options)
 
 
 def is_not_object(parsed: Column) -> Column:
     return parsed.isNull() | parsed[CORRUPT].isNotNull()
 
 
+# Spaces around a number, hexadecimal numbers and type suffixes, which casts accept.
+NOT_DECIMAL = r"(?i)^\s|\s$|0x|[0-9.][df]$"
+
+
 def _bad_number(raw: Column) -> Column:
     # Empty text means null; any other text must convert as a whole.
     return (
         raw.isNotNull()
         & (raw != F.lit(""))
-        & (raw.try_cast("double").isNull() | (raw != F.trim(raw)))
+        & (raw.try_cast("double").isNull() | raw.rlike(NOT_DECIMAL))
     )
 
 

@@ -1,11 +1,11 @@
 """Keyed user state across poll cycles with ``applyInPandasWithState``.
 
 A user callable receives, per key and micro-batch, the clock and the key's
-new rows in Arrow-sized pandas chunks, plus its state from earlier
-micro-batches, and returns output rows and the new state.  State is keyed
-(not one global object), so keys spread over tasks and the state store
-checkpoints it; each chunk is handled as it arrives, so a hot key's rows
-are never gathered whole into memory.
+new rows, plus its state from earlier micro-batches, and returns output rows
+and the new state.  State is keyed (not one global object), so keys spread over
+tasks and the state store checkpoints it.  A key's rows come in Arrow-sized
+chunks; a condensing function shrinks each chunk as it arrives, so a hot key's
+rows are never gathered whole into memory and chunk sizes change no result.
 
 ``trade_tally`` is the callable the registered query uses: per product, the
 running count and volume of its trades and the time of the latest one,
@@ -28,13 +28,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# (key tuple, now, rows chunk, state tuple or None) -> (output frame, new state tuple)
+# Rows of one key to fewer rows that the step can total.
+Condense = Callable[[pd.DataFrame], pd.DataFrame]
+# (key tuple, now, condensed rows, state tuple or None) -> (output frame, new state tuple)
 UserStep = Callable[[tuple, pd.Timestamp, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]]
 
 
 def stateful_transform(
     rows: DataFrame,
     keys: list[str],
+    condense: Condense,
     step: UserStep,
     output_schema: T.StructType,
     state_schema: T.StructType,
@@ -44,11 +47,10 @@ def stateful_transform(
 
     def apply(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         current = state.get if state.exists else None
-        for chunk in chunks:
-            if chunk.empty:
-                continue
-            now = chunk[clock_col].max()
-            out, current = step(key, now, chunk, current)
+        parts = [condense(chunk) for chunk in chunks if not chunk.empty]
+        if parts:
+            rows_of_key = pd.concat(parts, ignore_index=True)
+            out, current = step(key, rows_of_key[clock_col].max(), rows_of_key, current)
             if out is not None and not out.empty:
                 yield out
         if current is not None:
@@ -82,13 +84,20 @@ TALLY_STATE = T.StructType(
 )
 
 
-def trade_tally(key: tuple, now, chunk: pd.DataFrame, state: tuple | None):
+def trades_by_cycle(chunk: pd.DataFrame) -> pd.DataFrame:
+    """Trades, volume and latest trade time of some of a product's trades, per cycle."""
+    return chunk.groupby("cycle_id", as_index=False).agg(
+        now=("now", "max"), trades=("cycle_id", "size"), volume=("last_size", "sum"), time=("time", "max")
+    )
+
+
+def trade_tally(key: tuple, now, parts: pd.DataFrame, state: tuple | None):
     """Running trades, volume and latest trade time of one product, per cycle."""
     trades, volume, last = state if state is not None else (0, 0.0, None)
     out = []
-    for cycle_id, part in chunk.sort_values("cycle_id").groupby("cycle_id", sort=True):
-        trades += len(part)
-        volume += float(part["last_size"].fillna(0.0).sum())
+    for cycle_id, part in parts.groupby("cycle_id", sort=True):
+        trades += int(part["trades"].sum())
+        volume += float(part["volume"].sum())
         latest = part["time"].max()
         if pd.notna(latest) and (last is None or pd.isna(last) or latest > last):
             last = latest
