@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 from collections.abc import Callable
 from functools import lru_cache, reduce
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@lru_cache(maxsize=8)
+def _shared(context: SparkContext) -> None:
+    library = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    parent, name = os.path.split(library)
+    context.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(), name), "zip", parent, name))
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table; the library goes to the executors along with it, as they may not have it installed."""
+    _shared(spark.sparkContext)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
