@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.common import PerWorker, read_small_file, whole_text
+from tidemark.llm.common import Cache, PerWorker, read_small_file, whole_text
 
 #: Pieces that wait in a task to be packed together.
 POOL = 2048
 CACHED_WORDS = 350_000
-STOPS = (b".", b",")
+#: ASCII signs, without the apostrophe that can begin a token of letters.
+SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Byte-level vocabularies write visible Latin-1 characters as they are and the other bytes from U+0100 on.
 BYTE_NAMES = [chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else "" for b in range(256)]
 for _n, _b in enumerate([b for b, name in enumerate(BYTE_NAMES) if not name]):
@@ -52,7 +53,8 @@ class WordTokenizer:
         self.words: dict[bytes, bytes] = {}
         self.last_words: dict[bytes, bytes] = {}
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.stops = {s: b"".join(self.packed[i] for i in self.tokenizer.encode(s.decode(), add_special_tokens=False).ids) for s in STOPS}
+        self.model = self.tokenizer.model
+        self.signs = Cache(lambda signs: b"".join(self.packed[i] for i in self.tokenizer.encode(signs.decode(), add_special_tokens=False).ids))
 
     def model_letters(self, word: bytes) -> str | None:
         """A word of letters alone as the model sees it: composed, in lower case, one character per byte."""
@@ -67,10 +69,9 @@ class WordTokenizer:
         for w in words:
             if w in self.last_words:
                 self.words[w] = self.last_words[w]
-            elif w[-1:] in STOPS and w[:-1] in self.words and w[-2:-1].isalpha():  # a token of its own after a letter
-                self.words[w] = self.words[w[:-1]] + self.stops[w[-1:]]
-            elif letters := self.model_letters(w):
-                self.words[w] = b"".join([self.packed[x.id] for x in self.tokenizer.model.tokenize(letters)])
+            elif letters := self.model_letters(stem := w.rstrip(SIGNS)):  # signs after a letter are tokens of their own
+                ids = self.words.get(stem) or b"".join([self.packed[x.id] for x in self.model.tokenize(letters)])
+                self.words[w] = ids if stem == w else ids + self.signs[w[len(stem) :]]
             else:
                 new.append(w)
         for w, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
