@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
 @lru_cache(maxsize=8)
 def _shared(context: SparkContext) -> None:
     library = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -22,8 +25,14 @@ def _shared(context: SparkContext) -> None:
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored table; the library goes to the executors along with it, as they may not have it installed."""
+    """A stored table; the library goes to the executors along with it, as they may not have it installed.
+
+    Unless the session says otherwise, whole texts then reach Python workers in
+    batches of ``BATCH_BYTES``, which bounds what a worker holds at once.
+    """
     _shared(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
