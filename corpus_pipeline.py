@@ -44,8 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All tokens of the documents in sequences of 4096, with the ids of each piece."""
-    tokens = packing.tokenize(docs.select("doc_id", "text"), tokenizer_file(None, WORD_TOKENIZER), END_ID)
-    return packing.pack(tokens.select("doc_id", "token_ids"), packing.Limits())
+    return packing.pack_texts(docs, tokenizer_file(None, WORD_TOKENIZER), END_ID, packing.Limits())
 
 
 STAGES = [

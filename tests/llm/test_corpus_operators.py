@@ -47,10 +47,12 @@ def test_byte_tokens_equal_tiktoken_and_round_trip(spark):
         assert bytes(r.decoded) == (r.text or "").encode()
 
 
-def test_packing_places_every_token_once(spark):
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_packing_places_every_token_once(spark, in_one_pass):
     texts = ODD + [prose(i, 10 * i) for i in range(150)]
     limits = packing.Limits(tokens=512, segments=6, loss_tokens=400)
-    rows = packing.pack(packing.tokenize(made(spark, texts), WORDS, 2), limits, loss_share=None).collect()
+    docs = made(spark, texts)
+    rows = (packing.pack_texts(docs, WORDS, 2, limits) if in_one_pass else packing.pack(packing.tokenize(docs, WORDS, 2), limits)).collect()
     plain = Tokenizer.from_file(WORDS)
     plain.encode_special_tokens = True
     pieces, sequences = {}, {}

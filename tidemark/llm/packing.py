@@ -8,7 +8,7 @@ needs have the largest dot product with the room that is left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from unicodedata import normalize
 
@@ -23,7 +23,8 @@ from tidemark.llm.common import Cache, PerWorker, read_small_file, whole_text
 
 #: Pieces that wait in a task to be packed together.
 POOL = 2048
-CACHED_WORDS = 350_000
+CACHED_WORDS = 150_000
+COLUMNS = ["key", "start", "length", "piece_ids", "row_tokens", "sequence_id", "offset"]
 #: ASCII signs, without the apostrophe that can begin a token of letters.
 SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Byte-level vocabularies write visible Latin-1 characters as they are and the other bytes from U+0100 on.
@@ -123,6 +124,49 @@ def fill(needs: np.ndarray) -> Iterator[np.ndarray]:
         open_rows = open_rows[free]
 
 
+def _packed(rows: Iterable[tuple], limits: Limits) -> Iterator[pd.DataFrame]:
+    """Pieces of ``(key, packed ids, share of loss tokens)`` rows, packed in pools of bounded size."""
+    longest = min(limits.tokens, limits.loss_tokens)
+    next_id = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 33
+    pool: list[tuple] = []
+
+    def emit(last: bool) -> pd.DataFrame:
+        nonlocal next_id, pool
+        lengths = np.array([len(p[2]) // 4 for p in pool])
+        loss = np.ceil(lengths * np.array([p[4] for p in pool]))
+        needs = np.column_stack([lengths / limits.tokens, np.full(len(pool), 1 / limits.segments), loss / limits.loss_tokens])
+        out, waiting = [], []
+        for chosen in fill(needs):
+            if not last and needs[chosen].sum(axis=0).max() < 0.995:
+                waiting += [pool[i] for i in chosen]
+                continue
+            offset = 0
+            for i in chosen:
+                k, start, piece, total, _ = pool[i]
+                out.append((k, start, lengths[i], piece, total, next_id, offset))
+                offset += lengths[i]
+            next_id += 1
+        pool = waiting
+        if len(waiting) > POOL // 2:  # many pieces that fill no sequence well: let them go as they are
+            return pd.concat([pd.DataFrame(out, columns=COLUMNS), emit(True)])
+        return pd.DataFrame(out, columns=COLUMNS)
+
+    for k, x, s in rows:
+        total = len(x) // 4
+        for start in range(0, total, longest):
+            pool.append((k, start, x[4 * start : 4 * (start + longest)], total, min(1.0, max(0.0, s))))
+            if len(pool) >= POOL:
+                yield emit(False)
+    if pool:
+        yield emit(True)
+
+
+def _in_pieces(source: DataFrame, packed: Callable, key: str) -> DataFrame:
+    kind = source.schema["key"].dataType.simpleString()
+    schema = f"key {kind}, start long, length long, piece_ids binary, row_tokens long, sequence_id long, offset long"
+    return source.mapInPandas(packed, schema).withColumnRenamed("key", key)
+
+
 def pack(rows: DataFrame, limits: Limits, key: str = "doc_id", ids: str = "token_ids", loss_share: str | None = None) -> DataFrame:
     """Put every token id of every row into exactly one piece of one sequence.
 
@@ -136,51 +180,23 @@ def pack(rows: DataFrame, limits: Limits, key: str = "doc_id", ids: str = "token
     ``piece_ids``, ``row_tokens``, ``sequence_id`` and ``offset`` in the sequence.
     """
     share = F.coalesce(F.col(loss_share).cast("double"), F.lit(1.0)) if loss_share else F.lit(1.0)
-    source = rows.select(F.col(key).alias("key"), F.col(ids).alias("ids"), share.alias("share"))
-    longest = min(limits.tokens, limits.loss_tokens)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        next_id = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 33
-        pool: list[tuple] = []
-
-        def emit(last: bool) -> pd.DataFrame:
-            nonlocal next_id, pool
-            lengths = np.array([len(p[2]) // 4 for p in pool])
-            loss = np.ceil(lengths * np.array([p[4] for p in pool]))
-            needs = np.column_stack([lengths / limits.tokens, np.full(len(pool), 1 / limits.segments), loss / limits.loss_tokens])
-            out, waiting = [], []
-            for chosen in fill(needs):
-                if not last and needs[chosen].sum(axis=0).max() < 0.995:
-                    waiting += [pool[i] for i in chosen]
-                    continue
-                offset = 0
-                for i in chosen:
-                    k, start, piece, total, _ = pool[i]
-                    out.append((k, start, lengths[i], piece, total, next_id, offset))
-                    offset += lengths[i]
-                next_id += 1
-            if len(waiting) > POOL // 2:  # many pieces that fill no sequence well: let them go as they are
-                pool = waiting
-                return pd.concat([pd.DataFrame(out, columns=COLUMNS), emit(True)])
-            pool = waiting
-            return pd.DataFrame(out, columns=COLUMNS)
-
-        for batch in batches:
-            for k, x, s in zip(batch["key"], batch["ids"], batch["share"]):
-                total = len(x or b"") // 4
-                for start in range(0, total, longest):
-                    pool.append((k, start, x[4 * start : 4 * (start + longest)], total, min(1.0, max(0.0, s))))
-                if len(pool) >= POOL:
-                    yield emit(False)
-        if pool:
-            yield emit(True)
+        return _packed(((k, x or b"", s) for b in batches for k, x, s in zip(b["key"], b["ids"], b["share"])), limits)
 
-    kind = source.schema["key"].dataType.simpleString()
-    made = source.mapInPandas(
-        packed,
-        f"key {kind}, start long, length long, piece_ids binary, row_tokens long, sequence_id long, offset long",
-    )
-    return made.withColumnRenamed("key", key)
+    return _in_pieces(rows.select(F.col(key).alias("key"), F.col(ids).alias("ids"), share.alias("share")), packed, key)
 
 
-COLUMNS = ["key", "start", "length", "piece_ids", "row_tokens", "sequence_id", "offset"]
+def pack_texts(docs: DataFrame, tokenizer_path: str, end_id: int, limits: Limits, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``tokenize`` and ``pack`` in one pass, for texts whose tokens all carry loss.
+
+    The ids go into sequences in the worker that makes them.  Returns what ``pack`` returns.
+    """
+    tokenizer = PerWorker(docs.sparkSession, WordTokenizer, read_small_file(tokenizer_path))
+    end = end_id.to_bytes(4, "little")
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = tokenizer.get().encode
+        return _packed(((k, encode(t or "") + end, 1.0) for b in batches for k, t in zip(b["key"], b["text"])), limits)
+
+    return _in_pieces(docs.select(F.col(key).alias("key"), whole_text(text).alias("text")), packed, key)

@@ -76,9 +76,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 4096 tokens."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    tokens = packing.tokenize(docs, tokenizer_file(None, WORD_TOKENIZER), END_ID).select("doc_id", "token_ids")
-    return packing.pack(tokens, packing.Limits()).select(
+    docs = table(spark, tables_dir, "documents")
+    return packing.pack_texts(docs, tokenizer_file(None, WORD_TOKENIZER), END_ID, packing.Limits()).select(
         "doc_id", "start", "length", F.crc32("piece_ids").alias("ids_crc32"), F.col("row_tokens").alias("doc_tokens"), "sequence_id", "offset"
     )
 
