@@ -23,7 +23,8 @@ from tidemark.llm.common import Cache, PerWorker, read_small_file, whole_text
 
 #: Pieces that wait in a task to be packed together.
 POOL = 2048
-CACHED_WORDS = 150_000
+#: As many as a dict of 2^18 slots takes before it grows.
+CACHED_WORDS = 174_000
 COLUMNS = ["key", "start", "length", "piece_ids", "row_tokens", "sequence_id", "offset"]
 #: ASCII signs, without the apostrophe that can begin a token of letters.
 SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
