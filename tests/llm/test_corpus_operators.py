@@ -114,6 +114,38 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert sum(shared in (t or "") for t in kept.values()) == 1 and kept[len(texts) - 1] == "" and kept[first] == texts[first]
 
 
+def repeated_places(texts, length=50):
+    """Brute force: the word places of each text in runs of words that an earlier text holds."""
+    seen, found = set(), {}
+    for i, t in enumerate(texts):
+        words = t.split()
+        runs = [tuple(words[k : k + length]) for k in range(len(words) - length + 1)]
+        places = {k + n for k, r in enumerate(runs) if r in seen for n in range(length)}
+        seen.update(runs)
+        if places:
+            found[i] = places
+    return found
+
+
+def found_places(docs):
+    return {r.doc_id: {k for p in r.passages for k in range(p.start, p.end)} for r in passages.repeated_passages(docs).collect()}
+
+
+def test_a_common_line_does_not_gather_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr(passages, "GROUP", 8)
+    compare, largest = passages._compare, []
+
+    def measured(suffixes, kind):
+        largest.append(suffixes.groupBy("gram", "part").count().agg(F.max("count")).first()[0])
+        return compare(suffixes, kind)
+
+    monkeypatch.setattr(passages, "_compare", measured)
+    line = prose(902, 45)
+    texts = [f"{prose(1000 + i % 190, 30)} {line} {prose(2000 + i % 190, 30)}" for i in range(200)]
+    assert found_places(made(spark, texts)) == repeated_places(texts)
+    assert max(largest) < 40
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(4)
     for _ in range(500):

@@ -3,10 +3,10 @@
 Of every document only the suffixes at minimiser positions are kept: where a
 run of words has the smallest hash among its neighbours.  The choice depends on
 the words alone, so a passage of ``MIN_WORDS`` words keeps the same suffixes in
-every document.  Suffixes that begin with the same words are sorted by what
-follows, each is compared with its nearest neighbours of earlier documents, and
-matches are extended to the left and right.  The document with the smallest id
-keeps the passage.
+every document.  Around suffixes that begin with the same words, every run of
+``MIN_WORDS`` words is compared by its hash, so each run that an earlier
+document holds is found, whatever else the documents share.  The document with
+the smallest id keeps the passage.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import whole_text
@@ -26,8 +26,11 @@ MIN_WORDS = 50
 #: Words that kept suffixes must share at once, and starting places among which one suffix is kept.
 GRAM, WINDOW = 12, 39
 REACH = WINDOW - 1
-#: Suffixes with the same first words that are sorted in one go; larger groups are dealt over parts.
+#: Suffixes with the same first words that are compared in one go; larger groups are dealt over parts.
 GROUP = 20_000
+#: Factor of the rolling hashes, and its inverse modulo 2**64.
+FACTOR = 0x100000001B3
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -64,7 +67,7 @@ def kept_suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype="u8")
     grams = np.zeros(len(words) - GRAM + 1, dtype="u8")
     for i in range(GRAM):
-        grams = grams * np.uint64(0x100000001B3) + words[i : i + len(grams)]
+        grams = grams * np.uint64(FACTOR) + words[i : i + len(grams)]
     grams = mixed(grams)
     lowest = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(axis=1)
     places = np.unique(lowest + np.arange(len(lowest)))
@@ -79,13 +82,14 @@ def kept_suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, own
 
 
-def surroundings(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Short codes of the words left (nearest first) and right of each place's first words; zero beyond the text."""
-    codes = np.zeros(len(words) + 2 * REACH, dtype=">u2")
-    codes[REACH : REACH + len(words)] = (words >> np.uint64(48)) | np.uint64(1)
-    left = codes[places[:, None] + REACH - 1 - np.arange(REACH)]
-    right = codes[places[:, None] + REACH + GRAM + np.arange(REACH)]
-    return left, right
+def runs_around(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``MIN_WORDS`` words that hold each place's first words, by their start; zero beyond the text."""
+    powers = np.cumprod(np.full(len(words), FACTOR, dtype="u8"))
+    sums = np.concatenate([np.zeros(1, dtype="u8"), np.cumsum(words * powers)])
+    runs = sums[MIN_WORDS:] - sums[:-MIN_WORDS]
+    hashes = np.zeros(len(words) + 2 * REACH, dtype="u8")
+    hashes[REACH : REACH + len(runs)] = mixed(runs * np.cumprod(np.full(len(runs), INVERSE, dtype="u8"))) | np.uint64(1)
+    return hashes[places[:, None] + np.arange(WINDOW)]
 
 
 def _rows(matrix: np.ndarray) -> list[bytes]:
@@ -93,44 +97,39 @@ def _rows(matrix: np.ndarray) -> list[bytes]:
     return [data[i : i + width] for i in range(0, len(data), width)]
 
 
-def _nearest_earlier(groups: np.ndarray, docs: list, order: range) -> np.ndarray:
-    """For each suffix the nearest one before it in ``order``, of the same group and a smaller document; -1 if none."""
-    nearest, waiting, group = np.full(len(docs), -1), [], None
-    for i in order:
-        if groups[i] != group:
-            waiting, group = [], groups[i]
-        while waiting and docs[waiting[-1]] >= docs[i]:
-            waiting.pop()
-        if waiting:
-            nearest[i] = waiting[-1]
-        waiting.append(i)
-    return nearest
-
-
 def _matched(rows: pd.DataFrame) -> pd.DataFrame:
-    """The passages that sorted suffixes share with earlier documents, and the suffixes that share none."""
-    codes = {side: np.frombuffer(b"".join(rows[side]), dtype=">u2").reshape(len(rows), REACH) for side in ("left", "right")}
-    groups = np.cumsum((rows["gram"].diff().ne(0) | rows["part"].diff().ne(0)).to_numpy())
-    docs, place = rows["key"].tolist(), rows["place"].to_numpy()
-    start, end, source = place + 0, place + 0, np.full(len(rows), -1)
-    for order in (range(len(rows)), range(len(rows) - 1, -1, -1)):
-        other = _nearest_earlier(groups, docs, order)
-        own = np.flatnonzero(other >= 0)
-        reach = {}
-        for side, c in codes.items():
-            same = (c[own] == c[other[own]]) & (c[own] != 0)
-            reach[side] = np.where(same.all(axis=1), REACH, same.argmin(axis=1))
-        length = reach["left"] + GRAM + reach["right"]
-        better = (length >= MIN_WORDS) & (length > end[own] - start[own])
-        own, left, right = own[better], reach["left"][better], reach["right"][better]
-        start[own], end[own], source[own] = place[own] - left, place[own] + GRAM + right, other[own]
-    rows = rows.assign(start=start, end=end, source=[docs[i] if i >= 0 else None for i in source])
-    return rows[(source >= 0) | (rows["parts"] > 1)]
+    """What suffixes, sorted by first words, part and key, share with earlier documents of their part.
+
+    A shared passage has ``run`` 0.  Where a group has several parts, the runs
+    of words that no earlier document of the part holds follow with their hash.
+    """
+    hashes = np.frombuffer(b"".join(rows["runs"]), dtype="u8").reshape(len(rows), WINDOW)
+    row, column = np.nonzero(hashes)
+    run, keys = hashes[row, column], rows["key"].to_numpy()
+    group = rows["gram"].to_numpy().view("u8") + rows["part"].to_numpy().astype("u8") * np.uint64(0x9E3779B97F4A7C15)
+    apart = run + group[row]  # keys rise only within a group, so equal runs of two groups must differ
+    _, first, again = np.unique(apart, return_index=True, return_inverse=True)
+    source, start = row[first[again]], rows["place"].to_numpy()[row] - REACH + column
+    shared = keys[source] != keys[row]
+    left = np.flatnonzero(~shared & (rows["parts"].to_numpy()[row] > 1))
+    shared = np.flatnonzero(shared)
+    edges = np.flatnonzero(np.diff(row[shared], prepend=-1, append=-1)) if len(shared) else shared
+    begin, finish = shared[edges[:-1]], shared[edges[1:] - 1]
+    chosen = np.concatenate([begin, left])
+    return pd.DataFrame(
+        {
+            "key": keys[row[chosen]],
+            "version": rows["version"].to_numpy()[row[chosen]],
+            "start": start[chosen],
+            "end": start[np.concatenate([finish, left])] + MIN_WORDS,
+            "source": keys[source[chosen]],
+            "run": np.concatenate([np.zeros(len(begin), dtype="i8"), run[left].view("i8")]),
+        }
+    )
 
 
 def _compare(suffixes: DataFrame, kind: str) -> DataFrame:
-    """Sort suffixes by their first words and what follows, and match each with its neighbours."""
-    columns = ["gram", "part", "parts", "key", "version", "place", "left", "right"]
+    """Bring suffixes with the same first words and part together, and match them."""
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -144,20 +143,31 @@ def _compare(suffixes: DataFrame, kind: str) -> DataFrame:
             yield _matched(rest)
 
     return (
-        suffixes.select(columns)
-        .repartition("gram", "part")
-        .sortWithinPartitions("gram", "part", "right", "key", "place")
-        .mapInPandas(match, f"gram long, part int, parts int, key {kind}, version int, place int, left binary, right binary, start int, end int, source {kind}")
+        suffixes.repartition("gram", "part")
+        .sortWithinPartitions("gram", "part", "key")
+        .mapInPandas(match, f"key {kind}, version int, start int, end int, source {kind}, run long")
     )
 
 
+def _shared_marks(kept: DataFrame) -> DataFrame:
+    """The marks whose first words occur again, with the number of parts for their group.
+
+    Large groups are few, so their sizes are sent to all tasks and their marks stay where they are.
+    """
+    sizes = kept.groupBy("gram").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"), F.count("*").alias("size"))
+    large = F.broadcast(sizes.where("parts > 1").select("gram", "parts"))
+    small = sizes.where("parts = 1 AND size > 1").select("gram", "parts")
+    return kept.join(large, "gram").unionByName(kept.join(large, "gram", "left_anti").join(small, "gram"))
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The passages of at least ``MIN_WORDS`` words that a document shares with documents of smaller ids.
 
     Returns one row per document that has any: the key, ``version`` (a hash of
     its text, which tells rows with the same key apart) and ``passages``, an
     array of ``(start, end, source)`` in word places, in order and without
-    overlap; ``source`` is the key of a document that holds the passage too.
+    overlap; ``source`` is the key of a document that holds its first
+    ``MIN_WORDS`` words too.
     Repeats within one document don't count.  Rows with a null key or text,
     and texts that are too short, have no passages.
     """
@@ -182,11 +192,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                 )
 
     kept = texts.mapInPandas(marks, f"key {kind}, version int, place int, gram long").checkpoint()
-    sizes = kept.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
     shared = (
-        kept.join(sizes, "gram")
+        _shared_marks(kept)
         .groupBy("key", "version")
-        .agg(F.collect_list(F.struct("place", "gram", F.ceil(F.col("size") / GROUP).cast("int").alias("parts"))).alias("marks"))
+        .agg(F.collect_list(F.struct("place", "gram", "parts")).alias("marks"))
         .select("key", "version", "marks.place", "marks.gram", "marks.parts")
     )
 
@@ -195,20 +204,20 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
             for first in range(0, len(batch), 500):
                 out = []
                 for t, k, v, places, grams, parts in batch.iloc[first : first + 500].itertuples(index=False):
-                    left, right = surroundings(word_hashes(t)[0], np.asarray(places, dtype=np.int64))
-                    out.append(pd.DataFrame({"gram": grams, "parts": parts, "key": k, "version": v, "place": places, "left": _rows(left), "right": _rows(right)}))
+                    runs = runs_around(word_hashes(t)[0], np.asarray(places, dtype=np.int64))
+                    out.append(pd.DataFrame({"gram": grams, "parts": parts, "key": k, "version": v, "place": places, "runs": _rows(runs)}))
                 yield pd.concat(out)
 
     suffixes = (
         texts.join(shared, ["key", "version"])
         .select("text", "key", "version", "place", "gram", "parts")
-        .mapInPandas(with_words, f"gram long, parts int, key {kind}, version int, place int, left binary, right binary")
+        .mapInPandas(with_words, f"gram long, parts int, key {kind}, version int, place int, runs binary")
         .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     )
-    compared = _compare(suffixes, kind).select("gram", "parts", "key", "version", "place", F.when(F.col("source").isNull(), F.struct("left", "right")).alias("around"), "start", "end", "source").checkpoint()
-    alone = compared.where("source IS NULL").select("gram", F.lit(0).alias("part"), F.lit(1).alias("parts"), "key", "version", "place", "around.*")
-    columns = ["key", "version", "start", "end", "source"]
-    found = compared.where("source IS NOT NULL").select(columns).unionByName(_compare(alone, kind).select(columns))
+    compared = _compare(suffixes, kind).checkpoint()
+    # Each run of words left over is in at most one document per part, so bringing equal ones together makes no large group.
+    across = compared.where("run <> 0").withColumn("source", F.min("key").over(Window.partitionBy("run"))).where("source < key")
+    found = compared.where("run = 0").unionByName(across).drop("run")
     span = f"struct<start: int, end: int, source: {kind}>"
     ordered = found.distinct().groupBy("key", "version").agg(F.array_sort(F.collect_list(F.struct("start", "end", "source"))).alias("spans"))
     joined = F.expr(
