@@ -146,6 +146,25 @@ def test_a_common_line_does_not_gather_in_one_group(spark, monkeypatch):
     assert max(largest) < 40
 
 
+def test_short_copies_with_a_common_ending_are_found_whole(spark):
+    endings = [prose(910 + i, 30) for i in range(5)]
+    own = [f"{prose(3000 + i, 25)} {endings[i % 5]}" for i in range(150)]
+    texts = own + own[:60] + [f"{prose(4000 + i, 20)} {endings[i % 5]} {prose(4100 + i % 7, i)}" for i in range(60)]
+    texts += [f"{prose(i, 40)} {' '.join(['again and'] * 60)} {prose(i % 5, 60)}" for i in range(40)]
+    assert found_places(made(spark, texts)) == repeated_places(texts)
+
+
+def test_texts_that_repeat_themselves_keep_a_suffix_in_every_run():
+    rng = random.Random(7)
+    for _ in range(300):
+        unit = [rng.randrange(1 << 62) for _ in range(rng.randrange(1, 45))]
+        words = np.array(([rng.randrange(1 << 62) for _ in range(60)] + unit * 9 + [rng.randrange(1 << 62) for _ in range(60)]), dtype="u8")
+        kept = dict(zip(*(x.tolist() for x in passages.kept_suffixes(words))))
+        for start in range(len(words) - 49):
+            alone = passages.kept_suffixes(words[start : start + 50])[1][0]
+            assert any(kept.get(k) == alone for k in range(start, start + 39))
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(4)
     for _ in range(500):

@@ -75,7 +75,7 @@ def kept_suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if (own[1:] == own[:-1]).any():  # a text that repeats itself keeps one suffix per window, not all of them
         chosen = [0]
         for i in range(1, len(places)):
-            following = places[i + 1] if i + 1 < len(places) else len(grams) + WINDOW
+            following = places[i + 1] if i + 1 < len(places) and own[i + 1] == own[i] else len(grams) + WINDOW
             if own[i] != own[chosen[-1]] or following - places[chosen[-1]] > WINDOW:
                 chosen.append(i)
         places, own = places[chosen], own[chosen]
