@@ -247,6 +247,16 @@ def test_quality_on_held_out_labels(spark, corpus):
     assert neighbour_quality.score(docs.limit(2), neighbour_quality.train(docs, labels.limit(0))).count() == 2
 
 
+def test_short_texts_are_judged_by_their_words(spark, corpus):
+    docs, labels = corpus
+    held = labels.where(in_split(F.col("doc_id"), 4, 2)).select("doc_id", "quality")
+    found = divergence.judge(docs.join(held.select("doc_id"), "doc_id"), divergence.language_references(docs))
+    short = found.where("n_words BETWEEN 20 AND 99 AND NOT base_failed").join(held, "doc_id").toPandas()
+    good, bad = short[short["quality"] == 1], short[short["quality"] == 0]
+    assert len(good) > 50 and good["kept"].mean() > 0.97
+    assert len(bad) > 5 and bad["kept"].mean() < 0.2
+
+
 def test_toxicity_on_held_out_labels(spark, corpus):
     docs, labels = corpus
     held = in_split(F.col("doc_id"), 3, 1)

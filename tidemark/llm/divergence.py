@@ -3,8 +3,9 @@
 References are the mix of character classes and the shares of the most common
 words in all texts of each language.  A text is compared with the reference
 that is closest to it, by Jensen-Shannon distance (0 for equal mixes, 1 for
-mixes with nothing in common).  Short texts give noisy shares, so each
-comparison has a smallest length below which it isn't made.
+mixes with nothing in common).  Short texts give noisy shares: the largest
+word distance that passes rises as texts get shorter, and characters are only
+compared from a smallest number of letters.
 """
 
 from __future__ import annotations
@@ -32,12 +33,20 @@ BLOCK = 1 << 20
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Largest distances that pass, and the lengths from which they are judged."""
+    """Largest distances that pass.
+
+    Chance alone adds about a constant over the number of words to the square
+    of a text's word distance; ``word_noise`` is that constant.
+    """
 
     characters: float = 0.28
-    words: float = 0.45
+    words: float = 0.39
+    word_noise: float = 2.5
     least_letters: int = 100
-    least_words: int = 100
+
+    def most_words(self, n_words: int) -> float:
+        """The largest word distance that passes for a text of ``n_words`` words."""
+        return (self.words**2 + self.word_noise / n_words) ** 0.5
 
 
 @lru_cache(maxsize=1)
@@ -141,7 +150,7 @@ def judge(docs: DataFrame, references: dict[str, dict], thresholds: Thresholds =
     Returns the key, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under 20 words, or
     over 30 % of them in repeated runs), ``kept``, and the two distances (null
-    where the text is too short for them).  A null text counts as empty.
+    where the base rules fail, or a text has too few letters to compare characters).  A null text counts as empty.
     Without references, only the base rules count.
     """
     classes = np.array([[r["class"].get(c, 0) for c in CLASSES] for r in references.values()], dtype=float)
@@ -161,12 +170,11 @@ def judge(docs: DataFrame, references: dict[str, dict], thresholds: Thresholds =
             mix = character_mix(t)
             if mix[:2].sum() >= thresholds.least_letters:
                 by_characters = distance(mix, classes)
-            if base[0] >= thresholds.least_words:
-                own = np.zeros(len(common) + 1)
-                for w, n in Counter(t.lower().split()).items():
-                    own[place.get(w, -1)] += n
-                by_words = distance(own, shares)
-        kept = not failed and (by_characters or 0) <= thresholds.characters and (by_words or 0) <= thresholds.words
+            own = np.zeros(len(common) + 1)
+            for w, n in Counter(t.lower().split()).items():
+                own[place.get(w, -1)] += n
+            by_words = distance(own, shares)
+        kept = not failed and (by_characters or 0) <= thresholds.characters and (by_words or 0) <= thresholds.most_words(base[0])
         return (*base, failed, kept, by_characters, by_words)
 
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"]
