@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -184,6 +185,20 @@ def test_divergence_keeps_prose_and_drops_markup(spark):
     assert divergence.judge(docs, {}).count() == len(texts) and divergence.language_references(docs.limit(0)) == {}
 
 
+def test_language_references_count_every_word(spark):
+    texts = [prose(i, 30) for i in range(60)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 1)
+    try:
+        found = divergence.language_references(made(spark, texts))["en"]
+    finally:
+        spark.conf.set(setting, usual)
+    words = Counter(" ".join(texts).split())
+    assert found["all"] == {"": 1800}
+    assert found["word"] == dict(sorted(words.items(), key=lambda x: (-x[1], x[0]))[: divergence.COMMON_WORDS])
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     x = np.concatenate([rng.normal(size=(400, 8)), np.ones((150, 8))])

@@ -26,8 +26,8 @@ from tidemark.llm.common import code_points, whole_text
 CLASSES = ("lower", "upper", "digit", "space", "stop", "mark", "symbol", "other")
 SYMBOLS = "#*$%&|<>"
 COMMON_WORDS = 48
-#: Words rarer than this in a batch of texts can't become common words, and aren't counted there.
-LEAST_SHARE = 2e-4
+#: Characters of different words that a task counts before it hands its counts on.
+TABLE = 2 << 20
 BLOCK = 1 << 20
 
 
@@ -114,21 +114,31 @@ def distance(mix: np.ndarray, references: np.ndarray) -> float:
 def language_references(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[str, dict]:
     """Character mix and common words of each language, from all texts that name one.
 
-    Tasks add up their batches, so only a few hundred words per language and
-    batch are shuffled; a word's share can be too low by ``LEAST_SHARE`` at most.
+    Every word counts. Tasks add up their texts and hand on what they have
+    whenever their table of words is full, so the result doesn't depend on how
+    texts are dealt to tasks and batches.
     """
 
+    def rows(found: dict[str, tuple[np.ndarray, Counter]]) -> pd.DataFrame:
+        out = []
+        for lang, (mix, words) in found.items():
+            out += [(lang, "class", c, int(n)) for c, n in zip(CLASSES, mix)] + [(lang, "all", "", sum(words.values()))]
+            out += [(lang, "word", w, n) for w, n in words.items()]
+        return pd.DataFrame(out, columns=["lang", "kind", "name", "n"])
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[str, tuple[np.ndarray, Counter]] = {}
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                mix, words = np.zeros(len(CLASSES)), Counter()
+                mix, words = found.setdefault(lang, (np.zeros(len(CLASSES)), Counter()))
                 for t in texts:
                     mix += character_mix(t)
                     words.update(t.lower().split())
-                total = sum(words.values())
-                rows = [(lang, "class", c, int(n)) for c, n in zip(CLASSES, mix)] + [(lang, "all", "", total)]
-                rows += [(lang, "word", w, n) for w, n in words.items() if n >= LEAST_SHARE * total and n > 1]
-                yield pd.DataFrame(rows, columns=["lang", "kind", "name", "n"])
+            if sum(len(w) for _, words in found.values() for w in words) > TABLE:
+                yield rows(found)
+                found = {}
+        if found:
+            yield rows(found)
 
     counts = (
         docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
