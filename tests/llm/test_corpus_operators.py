@@ -251,6 +251,21 @@ def test_language_on_held_out_texts(spark, corpus):
     assert language_id.identify(docs.limit(2), language_id.train(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_texts_in_a_language_never_learned_are_rejected(spark, corpus):
+    docs, _ = corpus
+    held = in_split(F.col("doc_id"), 4, 2)
+    model = language_id.train(docs.where(~held & (F.col("lang") != "fr")), per_language=200)
+    found = language_id.identify(docs.where(held), model).groupBy((F.col("lang") == "fr").alias("new")).agg(F.avg(F.col("reliable").cast("int")))
+    shares = dict(found.where("new IS NOT NULL").collect())
+    assert shares[True] < 0.2 and shares[False] > 0.98
+
+
+def test_a_language_model_that_is_never_precise_enough_rejects_everything():
+    buckets, weights = np.arange(5), np.ones(5)
+    model = language_id.fit([(buckets, weights, lang) for lang in "ab" * 200], precision=1.01)
+    assert model.least_confidence > 1
+
+
 def test_quality_on_held_out_labels(spark, corpus):
     docs, labels = corpus
     held = in_split(F.col("doc_id"), 4, 2)

@@ -75,12 +75,14 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(examples: list[tuple[np.ndarray, np.ndarray, str]], dimensions: int = 16, epochs: int = 6, precision: float = 0.99, seed: int = 7) -> LanguageModel:
+def fit(examples: list[tuple[np.ndarray, np.ndarray, str]], dimensions: int = 16, epochs: int = 6, precision: float = 0.99, unsure: float = 0.01, seed: int = 7) -> LanguageModel:
     """Train on ``(buckets, weights, language)``; a fifth of the examples serves calibration only.
 
     Each text is also learned from a random handful of its subwords, so that
     short texts are recognised too.  A text is rejected below the smallest
-    confidence from which the calibration texts reach ``precision``.
+    confidence from which the calibration texts reach ``precision``, and where it
+    is less sure than all but a few (``unsure``) of those recognised correctly.
+    If no confidence reaches the precision, every text is rejected.
     """
     languages = sorted({e[2] for e in examples})
     if not languages:
@@ -119,7 +121,7 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray, str]], dimensions: int = 16
     confidence, right = p.max(axis=1), p.argmax(axis=1) == truth
     order = np.argsort(-confidence)
     good = np.flatnonzero(np.cumsum(right[order]) >= precision * np.arange(1, len(order) + 1))
-    least = 0.0 if not len(good) or good[-1] == len(order) - 1 else float(confidence[order[good[-1]]])
+    least = max(float(confidence[order[good[-1]]]), float(np.quantile(confidence[right], unsure))) if len(good) else np.inf
     return LanguageModel(languages, (embeddings @ weights / heat).astype(np.float32), bias / heat, least)
 
 
