@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     byte_bpe,
+    collocations,
     conversations,
     divergence,
     language_id,
     neighbour_quality,
     packing,
     passages,
+    shingle_join,
     simhash,
     toxicity,
     vector_search,
+    whitening,
 )
 from tidemark.llm.common import in_split, table, tokenizer_file
 
@@ -107,3 +110,20 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged conversation's longest snapshot as one training text."""
     return conversations.training_chats(table(spark, tables_dir, "conversations"))
+
+
+def bound_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"), 2000)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    vectors = whitening.whole_vectors(table(spark, tables_dir, "embeddings"), 64, 1_000_000)
+    found = whitening.whiten(vectors, 16)
+    return found.select(F.col("id").alias("vec_id"), "component", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 percent of their three-word shingles."""
+    return shingle_join.similar_documents(table(spark, tables_dir, "documents"), 3, 90)
