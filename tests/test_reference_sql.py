@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tidemark import jobs
+from tidemark.plans import positions_reference_sql as positions_ref
 from tidemark.plans import reference_sql as ref
 
 from compare import assert_same, duck
@@ -14,6 +15,8 @@ CASES = {
     "start_earliest_scan": (jobs.start_earliest_scan, ref.START_EARLIEST_SCAN_SQL),
     "start_latest_scan": (jobs.start_latest_scan, ref.START_LATEST_SCAN_SQL),
     "start_relative_time_scan": (jobs.start_relative_time_scan, ref.START_RELATIVE_TIME_SCAN_SQL),
+    "consumer_start_positions": (jobs.consumer_start_positions, positions_ref.CONSUMER_START_POSITIONS_SQL),
+    "live_gate_by_offsets": (jobs.live_gate_by_offsets, positions_ref.LIVE_GATE_BY_OFFSETS_SQL),
     "payload_text": (jobs.payload_text, ref.PAYLOAD_TEXT_SQL),
     "decode_price_topic": (jobs.decode_price_topic, ref.DECODE_PRICE_TOPIC_SQL),
     "decode_status_topic": (jobs.decode_status_topic, ref.DECODE_STATUS_TOPIC_SQL),

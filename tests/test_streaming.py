@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import market as plans
+from tidemark.sources import cycle_log, positions
 from tidemark.streaming import market
 from tidemark.streaming import stateful
 from tidemark.streaming import status as status_stream
 
 from market_rows import (
+    POLL_CYCLES,
     SCENARIO,
+    SCENARIO_CLOCK,
     SCENARIO_SUMMARIES,
     as_set,
     scenario_log,
@@ -90,6 +94,64 @@ def test_empty_batches_hand_the_state_on_and_old_states_go(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "run" / "state").iterdir()) == ["batch=2", "batch=3"]
 
 
+def test_history_segments_are_appended_and_expire(spark, tmp_path):
+    job = market.MarketStream(str(tmp_path / "run"), market.poll_cycle_clock(scenario_poll_cycles(spark)))
+    log, folder = scenario_log(spark), tmp_path / "run" / "history"
+    written = {}
+    for c in sorted(SCENARIO):
+        job(log.where(F.col("cycle_id") == c), c - 1)
+        now = {p: p.stat().st_mtime_ns for p in folder.glob("batch=*/part-*")}
+        assert all(now[p] == t for p, t in written.items() if p in now)
+        written = now
+    # The trades of cycle 1 have expired at 11:05; cycle 4 had none.
+    assert [s.batch for s in job.clock_state(spark, 4).segments] == [1, 2, 4]
+    assert not (folder / "batch=0").exists()
+    assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
+
+
+def _flagless(spark, live=True):
+    rows = [(c, SCENARIO_CLOCK[c], live) for c in sorted(SCENARIO_CLOCK)]
+    return market.poll_cycle_clock(spark.createDataFrame(rows, POLL_CYCLES))
+
+
+@pytest.mark.parametrize("batches", [[[1], [2], [3], [4], [5]], [[1, 2, 3], [4, 5]]])
+def test_output_waits_for_the_offsets_of_the_first_start(spark, tmp_path, batches):
+    log = scenario_log(spark)
+    ends = positions.end_offsets(log, SCENARIO_CLOCK[2])
+    for i, cycles in enumerate(batches):  # a new job each time, as after a restart
+        job = market.MarketStream(str(tmp_path / "run"), _flagless(spark), end_offsets=ends if i == 0 else positions.end_offsets(log, SCENARIO_CLOCK[5]))
+        job(log.where(F.col("cycle_id").isin(cycles)), i)
+    assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
+    gate = {r.cycle_id: (r.remaining, r.live) for r in positions.live_gate(log, SCENARIO_CLOCK[2]).collect()}
+    assert gate == {1: (4, False), 2: (0, True), 3: (0, True), 4: (0, True), 5: (0, True)}
+
+
+def test_cycles_in_several_files_stay_together(spark, tmp_path):
+    log, log_dir, work = scenario_log(spark), str(tmp_path / "log"), str(tmp_path / "run")
+    for c in sorted(SCENARIO):
+        own = log.where(F.col("cycle_id") == c).repartition(4)
+        cycle_log.append_cycles(own, log_dir, f"cycle-{c}")
+        cycle_log.append_cycles(own, log_dir, f"cycle-{c}")  # a writer's retry
+        if c in (3, 5):
+            job = market.MarketStream(f"{work}/job", market.poll_cycle_clock(scenario_poll_cycles(spark)))
+            market.run_to_end(job.start(cycle_log.follow(spark, log_dir), f"{work}/checkpoint"), timeout_s=600)
+    assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
+
+
+def test_sources_without_cycles_get_one_per_batch(spark, tmp_path):
+    log = scenario_log(spark)
+    times = iter([SCENARIO_CLOCK[c] for c in (1, 2, 3, 3, 4, 5)])
+    ends = positions.end_offsets(log, SCENARIO_CLOCK[2])
+    job = market.MarketStream(str(tmp_path / "run"), market.RecordedClock(str(tmp_path / "clock"), lambda: next(times)), end_offsets=ends)
+    for c in (1, 2, 3):
+        job(log.where(F.col("cycle_id") == c).drop("cycle_id"), c - 1)
+    job(log.where(F.col("cycle_id") == 3).drop("cycle_id"), 2)  # a retry reads the clock it read before
+    next(times)
+    for c in (4, 5):
+        job(log.where(F.col("cycle_id") == c).drop("cycle_id"), c - 1)
+    assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
+
+
 def test_keyed_state_ignores_chunk_sizes(spark, tmp_path):
     rows = [("A", i % 2, datetime(2026, 1, 1, 0, i), float(i), datetime(2026, 1, 2, i % 2)) for i in range(40)]
     schema = "product_id string, cycle_id long, time timestamp, last_size double, now timestamp"

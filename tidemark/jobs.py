@@ -9,6 +9,7 @@ retention window and a minimum slippage of 0.02.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,10 @@ from tidemark.functions import transforms
 from tidemark.operators import clock as clk
 from tidemark.operators import decode, enrich, feed, status, summary
 from tidemark.plans import market
-from tidemark.sources import tables
+from tidemark.session import apply_defaults, checkpoint_dir
+from tidemark.sources import cycle_log, positions, tables
+from tidemark.streaming import feed as feed_stream
+from tidemark.streaming.market import run_to_end
 
 
 def _log(spark, d):
@@ -53,6 +57,16 @@ def start_relative_time_scan(spark: SparkSession, tables_dir: str, topic: str =
     return tables.start_relative_time(_log(spark, tables_dir), topic, start, window)
 
 
+def consumer_start_positions(spark: SparkSession, tables_dir: str, start: datetime = tables.DEFAULT_START) -> DataFrame:
+    """Where each analytics job starts to read every topic partition, and the end it must reach to be live."""
+    return positions.start_positions(_log(spark, tables_dir), start)
+
+
+def live_gate_by_offsets(spark: SparkSession, tables_dir: str, start: datetime = tables.DEFAULT_START) -> DataFrame:
+    """Per poll cycle, the start-up backlog still unread and whether the consumer is live."""
+    return positions.live_gate(_log(spark, tables_dir), start)
+
+
 # ----------------------------------------------------------------- decode
 
 def payload_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,3 +288,24 @@ def status_publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_to_topics(_frames(spark, tables_dir))
+
+
+def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the feed's publishing stream over the captured frames and return the messages it wrote to the topic log."""
+    apply_defaults(spark)
+    work = f"{checkpoint_dir(spark)}/feed-{uuid.uuid4().hex}"
+    job = feed_stream.FeedStream(f"{work}/job", f"{work}/log")
+    frames = spark.readStream.schema(schemas.FEED_FRAMES).parquet(tables.table_path(tables_dir, "feed_frames"))
+    run_to_end(job.start(frames, f"{work}/checkpoint"))
+    return job.messages(spark).select(
+        "connection_id", "seq", "pos", "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )
+
+
+def feed_to_summary(spark: SparkSession, tables_dir: str, cycle: timedelta = timedelta(seconds=1)) -> DataFrame:
+    """Currency summaries straight from captured frames, one cycle per span of ``cycle`` in which messages arrived."""
+    log_dir = f"{checkpoint_dir(spark)}/feed-log-{uuid.uuid4().hex}"
+    messages = market.cycles_by_time(feed_stream.published_messages(_frames(spark, tables_dir), 0), cycle)
+    cycle_log.append_cycles(messages, log_dir, "frames")
+    log = cycle_log.read_sets(spark, cycle_log.announced(spark, log_dir))
+    return market.summaries_by_time(log, cycle)

@@ -12,17 +12,18 @@ join and without materialising history once per cycle row by row:
 2. trades are pre-aggregated by ``(currency, product, cycle, last_cycle)``
    -- partial sums, counts, min and max -- which collapses a hot product's
    many trades into a few rows before any shuffle;
-3. each pre-aggregate is expanded to the cycles ``cycle .. last_cycle`` it
-   is retained in (bounded by the window over the poll interval), kept
-   only where its currency was touched in that cycle, and re-aggregated
-   by ``(cycle, currency)``.
+3. the cycles ``cycle .. last_cycle`` a pre-aggregate is retained in are cut
+   into blocks of 1, 2, 4, ... cycles, at most two of each size, and summed up
+   per block; a summary adds up the blocks that hold its cycle, one size after
+   another.  Doubling the window or the polling rate adds two rows to a group.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import clock as clk
@@ -93,21 +94,46 @@ def _expand(pre: DataFrame, first_cycle: int) -> DataFrame:
     return kept.withColumn("_at", F.explode(F.sequence(start, F.col("last_cycle"))))
 
 
-def summaries_from_preaggregate(pre: DataFrame, emit: DataFrame, first_cycle: int, approx_rsd: float | None = None) -> DataFrame:
+def cycle_blocks(first: Column, last: Column, levels: int) -> Column:
+    """The cycles ``first .. last`` as an array of blocks ``(level, block)``, which hold the cycles with ``cycle >> level = block``."""
+
+    def ends(level: Column) -> Column:
+        size = F.pow(F.lit(2), level).cast("bigint")
+        begin = F.floor((first + size - 1) / size)
+        end = F.floor((last + 1) / size)
+        left = F.when((begin < end) & (begin % 2 == 1), F.struct(level.alias("level"), begin.cast("bigint").alias("block")))
+        right = F.when((begin < end) & (end % 2 == 1), F.struct(level.alias("level"), (end - 1).cast("bigint").alias("block")))
+        return F.array(left, right)
+
+    return F.filter(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), ends)), lambda block: block.isNotNull())
+
+
+def summaries_from_preaggregate(pre: DataFrame, emit: DataFrame, first_cycle: int, last_cycle: int, approx_rsd: float | None = None) -> DataFrame:
     """Summary of retained history per ``(cycle, currency)`` listed in ``emit``.
 
     ``pre`` comes from ``retention_preaggregate`` with ``quote_currency``
-    attached.  With ``approx_rsd`` the distinct product count is a
-    HyperLogLog++ estimate (at least 1), which merges map-side.
+    attached.  With ``approx_rsd`` the distinct product count is an estimate of
+    at least 1 from one sketch per block of cycles.
     """
-    expanded = _expand(pre.where(F.col("quote_currency").isNotNull()), first_cycle)
-    targets = emit.select(F.col("cycle_id").alias("_at"), "quote_currency")
-    hit = expanded.join(targets, ["_at", "quote_currency"], "left_semi")
+    levels = max(last_cycle - first_cycle, 1).bit_length()
+    start = F.greatest(F.col("cycle_id"), F.lit(first_cycle)) - first_cycle
+    kept = pre.where(F.col("quote_currency").isNotNull() & (F.col("last_cycle") - first_cycle >= start))
+    blocks = kept.withColumn("_b", F.explode(cycle_blocks(start, F.col("last_cycle") - first_cycle, levels)))
+    keys = ["quote_currency", "_level", "_block"]
+    blocks = blocks.select("quote_currency", F.col("_b.level").alias("_level"), F.col("_b.block").alias("_block"), "product_id", "_vol", "_n", "_mn", "_mx")
+    sums = [F.sum("_vol").alias("_vol"), F.sum("_n").alias("_n"), F.min("_mn").alias("_mn"), F.max("_mx").alias("_mx")]
     if approx_rsd is None:
+        blocks = blocks.groupBy(*keys, "product_id").agg(*sums)
         distinct = F.count_distinct("product_id")
     else:
-        distinct = F.greatest(F.approx_count_distinct("product_id", approx_rsd), F.lit(1)).cast("bigint")
-    out = hit.groupBy(F.col("_at").alias("cycle_id"), "quote_currency").agg(
+        precision = min(21, max(4, ceil(2 * log2(1.04 / approx_rsd))))
+        blocks = blocks.groupBy(*keys).agg(*sums, F.hll_sketch_agg("product_id", precision).alias("_products"))
+        distinct = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("_products")), F.lit(1)).cast("bigint")
+    at = F.col("cycle_id") - first_cycle
+    holding = F.transform(F.sequence(F.lit(0), F.lit(levels)), lambda k: F.struct(k.alias("level"), F.floor(at / F.pow(F.lit(2), k)).cast("bigint").alias("block")))
+    wanted = emit.select("cycle_id", "quote_currency", F.explode(holding).alias("_b"))
+    wanted = wanted.select("cycle_id", "quote_currency", F.col("_b.level").alias("_level"), F.col("_b.block").alias("_block"))
+    out = wanted.join(blocks, keys).groupBy("cycle_id", "quote_currency").agg(
         F.coalesce(F.sum("_vol"), F.lit(0.0)).alias("volume"),
         F.sum("_n").cast("bigint").alias("trades"),
         distinct.alias("unique_product_id"),
@@ -142,9 +168,9 @@ def summaries_by_cycle(
         return summaries_from_preaggregate(
             retention_preaggregate(rows.where(F.lit(False)), clock, window,
                                    ("quote_currency", "product_id", "cycle_id"), bounds=(0, 0, None, None, 0)),
-            emit, 0, approx_rsd)
+            emit, 0, 0, approx_rsd)
     pre = retention_preaggregate(rows, clock, window, ("quote_currency", "product_id", "cycle_id"), bounds)
-    return summaries_from_preaggregate(pre, emit, bounds[0], approx_rsd)
+    return summaries_from_preaggregate(pre, emit, bounds[0], bounds[1], approx_rsd)
 
 
 def retained_history(enriched: DataFrame, now, window: timedelta = DEFAULT_WINDOW) -> DataFrame:

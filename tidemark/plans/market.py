@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import clock as clk
 from tidemark.operators import decode, enrich, status, summary
+from tidemark.session import checkpoint_dir
 
 STATUS_COLUMNS = ["id", "cycle_id", "offset", "quote_currency", "max_slippage_percentage"]
 TRADE_COLUMNS = ["cycle_id", "partition", "offset", "product_id", "time", "price", "last_size"]
@@ -52,10 +53,28 @@ def summary_backfill(log: DataFrame, cycles: DataFrame, window: timedelta = summ
     """Every summary row the streaming summary job emits, in one batch."""
     clock = clock_now(log, cycles)
     bounds = clk.clock_bounds(clock)
-    pre = enriched_preaggregate(log, clock, window, bounds, min_slippage)
+    # Written once, as the summaries and the currencies to report both come from it.
+    checkpoint_dir(log.sparkSession)
+    pre = enriched_preaggregate(log, clock, window, bounds, min_slippage).checkpoint()
     live = clock.where(F.col("live")).select("cycle_id")
     emit = summary.touched_from_preaggregate(pre).join(live, "cycle_id", "left_semi")
-    return summary.summaries_from_preaggregate(pre, emit, bounds[0] or 0, approx_rsd)
+    return summary.summaries_from_preaggregate(pre, emit, bounds[0] or 0, bounds[1] or 0, approx_rsd)
+
+
+def cycles_by_time(log: DataFrame, cycle: timedelta) -> DataFrame:
+    """Number the cycles of a log that has none: spans of ``cycle`` in which messages were received, from the epoch."""
+    width = int(cycle / timedelta(microseconds=1))
+    return log.withColumn("cycle_id", F.floor(F.unix_micros("timestamp") / width).cast("bigint"))
+
+
+def summaries_by_time(log: DataFrame, cycle: timedelta, window: timedelta = summary.DEFAULT_WINDOW) -> DataFrame:
+    """``summary_backfill`` of a log numbered by ``cycles_by_time``: every cycle is live and clocked at its span's end."""
+    width = int(cycle / timedelta(microseconds=1))
+    ends = log.select("cycle_id").distinct().select(
+        "cycle_id", F.timestamp_micros((F.col("cycle_id") + 1) * width).alias("polled_at"), F.lit(True).alias("live")
+    )
+    rows = summary_backfill(log, ends, window)
+    return rows.select(F.timestamp_micros((F.col("cycle_id") + 1) * width).alias("now"), *summary.SUMMARY)
 
 
 def _cycle_or_last(clock: DataFrame, cycle_id):
@@ -189,4 +208,4 @@ def summary_restart_replay(log: DataFrame, cycles: DataFrame, restart_cycle=None
     pre = pre.join(asof.select("product_id", "cycle_id", "quote_currency"), ["product_id", "cycle_id"], "inner")
     live = clock.where(F.col("live") & (F.col("cycle_id") >= r)).select("cycle_id")
     emit = summary.touched_from_preaggregate(pre).join(live, "cycle_id", "left_semi")
-    return summary.summaries_from_preaggregate(pre, emit, bounds[0], None)
+    return summary.summaries_from_preaggregate(pre, emit, bounds[0], bounds[1])
