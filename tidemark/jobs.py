@@ -22,7 +22,7 @@ from tidemark.functions import transforms
 from tidemark.operators import clock as clk
 from tidemark.operators import decode, enrich, feed, status, summary
 from tidemark.plans import market
-from tidemark.session import apply_defaults, checkpoint_dir
+from tidemark.session import checkpoint_dir
 from tidemark.sources import cycle_log, positions, tables
 from tidemark.streaming import feed as feed_stream
 from tidemark.streaming.market import run_to_end
@@ -292,11 +292,9 @@ def feed_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the feed's publishing stream over the captured frames and return the messages it wrote to the topic log."""
-    apply_defaults(spark)
     work = f"{checkpoint_dir(spark)}/feed-{uuid.uuid4().hex}"
     job = feed_stream.FeedStream(f"{work}/job", f"{work}/log")
-    frames = spark.readStream.schema(schemas.FEED_FRAMES).parquet(tables.table_path(tables_dir, "feed_frames"))
-    run_to_end(job.start(frames, f"{work}/checkpoint"))
+    run_to_end(job.start(tables.follow_feed_frames(spark, tables_dir), f"{work}/checkpoint"))
     return job.messages(spark).select(
         "connection_id", "seq", "pos", "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )

@@ -61,6 +61,13 @@ def read_feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(frames, "connection_id", "seq")
 
 
+def follow_feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The captured frames as a stream.  The pattern in the path lets the table be one file as well as a folder."""
+    apply_defaults(spark)
+    path = table_path(tables_dir, "feed_frames")
+    return spark.readStream.schema(schemas.FEED_FRAMES).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def read_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_defaults(spark)
     lines = spark.read.schema(schemas.PRICE_LINES).parquet(table_path(tables_dir, "price_lines"))
