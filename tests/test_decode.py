@@ -134,3 +134,17 @@ def test_schema_profile_and_inference(spark):
     extended = decode.decode_payloads_extended(lines)
     assert {"ok", "flags", "meta", "extra", "type"} <= set(extended.columns)
     assert sorted(r.price for r in extended.collect()) == [1.5, 2.0]
+
+
+def test_inference_keeps_names_that_differ_in_case_or_spell_a_type(spark):
+    lines = _lines(spark, [
+        '{"Price":1.5,"price":"x","VOID":3,"a b":{"DECIMAL(1,2)":[1],"q`t":null},"empty":null}',
+        '{"VOID":4.25,"price":"y","OBJECT":true}',
+    ])
+    rows = decode.price_lines_inferred(lines).orderBy("line_no")
+    assert set(rows.columns) == {"file_name", "line_no", "Price", "price", "VOID", "a b", "empty", "OBJECT"}
+    place = {name: i for i, name in enumerate(rows.columns)}
+    first, second = rows.collect()
+    assert [first[place[n]] for n in ("Price", "price", "VOID", "empty", "OBJECT")] == [1.5, "x", 3.0, None, None]
+    assert first[place["a b"]].asDict() == {"DECIMAL(1,2)": [1], "q`t": None}
+    assert [second[place[n]] for n in ("Price", "price", "VOID", "OBJECT")] == [None, "y", 4.25, True]

@@ -225,7 +225,7 @@ def price_lines_inferred(lines: DataFrame) -> DataFrame:
     objects = clean_objects(lines).persist()
     schema = inference.inferred_schema(objects, "_v")
     out = objects.select("file_name", "line_no", F.from_json("_clean", schema).alias("_r"))
-    return out.select("file_name", "line_no", *[F.col("_r")[f.name].alias(f.name) for f in schema.fields])
+    return out.select("file_name", "line_no", "_r.*")
 
 
 def decode_payloads_extended(lines: DataFrame, schema: T.StructType = schemas.PRICE) -> DataFrame:
@@ -251,6 +251,4 @@ def decode_payloads_extended(lines: DataFrame, schema: T.StructType = schemas.PR
         "file_name", "line_no", *schema.names,
         F.from_json(clean_line(F.col("line")), extra).alias("_x"),
     )
-    return with_extra.select(
-        "file_name", "line_no", *schema.names, *[F.col("_x")[f.name].alias(f.name) for f in extra.fields]
-    )
+    return with_extra.select("file_name", "line_no", *[F.col(f"`{n}`") for n in with_extra.columns[2:-1]], "_x.*")
