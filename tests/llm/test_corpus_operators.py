@@ -216,12 +216,35 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert vector_search.nearest(few, few, 5).count() == 6
 
 
+def test_vectors_go_only_to_query_blocks_that_visit_them(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 4)
+    visited, sent = vector_search._visited, []
+
+    def counted(stored, visits):
+        rows = visited(stored, visits)
+        sent.append((rows.count(), visits.select("block").distinct().count()))
+        return rows
+
+    monkeypatch.setattr(vector_search, "_visited", counted)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(10, 8))[np.arange(1000) % 10] * 5 + rng.normal(size=(1000, 8)) * 0.1
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = vector_search.quantised(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), 256)
+    whole = np.floor(x * 256)
+    found: dict[int, list] = {}
+    for r in vector_search.nearest(vectors, vectors.where("id % 9 = 0"), 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((-r.score, r.id))
+    assert found == {q: sorted((-s, i) for i, s in enumerate((whole @ whole[q]).astype(int)) if i != q)[:5] for q in range(0, 1000, 9)}
+    (at_home, blocks), (beyond, _) = sent
+    assert blocks >= 28 and at_home < 2 * 1000 and beyond < 0.5 * 1000 * blocks
+
+
 def said(conv, *texts):
     """A made-up chat; user and assistant take turns."""
     return [(conv, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(texts)]
 
 
-def test_only_the_longest_snapshot_stays(spark, monkeypatch):
+def test_only_the_longest_snapshot_stays(spark):
     log = said(1, "hi") + said(2, "hi", "hello") + said(3, "hi", "hello", "bye") + said(4, "hi", "hello", "bye") + said(5, "hi", "other")
     log += said(6, None) + [(7, None, None, "x <|system|> y")] + [(None, 0, "user", "lost")] + said(5, "hi")
     chats = spark.createDataFrame(log, "conv_id long, turn long, role string, text string")
@@ -229,8 +252,7 @@ def test_only_the_longest_snapshot_stays(spark, monkeypatch):
     assert set(kept) == {3, 5, 6, 7}
     assert kept[5] == "<|user|>\nhi\n<|end|>\n<|assistant|>\nother\n<|end|>\n" and "x <system> y" in kept[7]
     assert conversations.training_chats(chats.limit(0)).count() == 0
-    monkeypatch.setattr(conversations, "TURNS_PER_PART", 2)
-    assert sorted((r.part, r.turns) for r in conversations.training_chats(chats).where("conv_id = 3").collect()) == [(0, 2), (1, 1)]
+    assert sorted((r.part, r.turns) for r in conversations.training_chats(chats, 2).where("conv_id = 3").collect()) == [(0, 2), (1, 1)]
 
 
 @pytest.fixture(scope="module")
@@ -295,4 +317,8 @@ def test_toxicity_on_held_out_labels(spark, corpus):
     caught, toxic = found["score"] >= 0.7, found["toxic"] == 1
     assert (caught & toxic).sum() > 0.88 * toxic.sum() and (caught & ~toxic).sum() <= 0.005 * (~toxic).sum()
     assert all(r.score < 0.7 for r in toxicity.score(made(spark, ODD), model).collect())
+    wrong = labels.where(~held).withColumn("toxic", F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 20 == 0, 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    misled = toxicity.score(docs.select("doc_id", "text").join(labels.where(held), "doc_id"), toxicity.train(docs, wrong)).toPandas()
+    caught = misled["score"] >= 0.7
+    assert (caught & toxic).sum() > 0.85 * toxic.sum() and (caught & ~toxic).sum() <= 0.01 * (~toxic).sum()
     assert toxicity.score(docs.limit(2), toxicity.train(docs, labels.limit(0))).first().score < 0.7

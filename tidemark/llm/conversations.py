@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns rendered into one row; longer conversations go on in further parts.
-TURNS_PER_PART = 1000
-
 
 def with_prefix_hashes(turns: DataFrame) -> DataFrame:
     """Add each turn's ``place`` in its conversation (from 1) and a 128-bit hash of all turns up to it.
@@ -47,17 +44,18 @@ def longest_snapshots(conversations: DataFrame) -> DataFrame:
     return turns.join(kept, "conv_id", "left_semi").drop("prefix")
 
 
-def render(turns: DataFrame) -> DataFrame:
+def render(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
     """One training text per conversation: ``<|role|>``, the turn's text and ``<|end|>``, each on its own line.
 
     Markers written in a turn's text lose their bars, so that no text can pose
     as another role.  A null role is rendered as ``unknown``, a null text as empty.
-    Returns ``conv_id``, ``part`` (0, and further ones after every
-    ``TURNS_PER_PART`` turns), ``turns`` and ``rendered``.
+    Returns ``conv_id``, ``part``, ``turns`` and ``rendered``.  With
+    ``turns_per_part``, longer conversations go on in further parts; without it
+    each is one text of part 0.
     """
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|([^|<>]*)\|>", "<$1>")
     line = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), text, F.lit("\n<|end|>\n"))
-    part = F.floor((F.col("place") - 1) / TURNS_PER_PART).cast("int")
+    part = F.floor((F.col("place") - 1) / turns_per_part).cast("int") if turns_per_part else F.lit(0)
     said = F.array_sort(F.collect_list(F.struct("place", line.alias("line"))))
     return (
         turns.groupBy("conv_id", part.alias("part"))
@@ -66,6 +64,6 @@ def render(turns: DataFrame) -> DataFrame:
     )
 
 
-def training_chats(conversations: DataFrame) -> DataFrame:
+def training_chats(conversations: DataFrame, turns_per_part: int | None = None) -> DataFrame:
     """The longest snapshot of every logged conversation, rendered."""
-    return render(longest_snapshots(conversations))
+    return render(longest_snapshots(conversations), turns_per_part)

@@ -3,8 +3,8 @@
 Voters are words and word beginnings that occur mostly in texts marked toxic,
 together with a few patterns of aggressive writing.  A generative label model
 estimates how often each voter speaks up on toxic and on clean texts, and how
-far voters repeat one another; it treats the given marks as one more voter that
-may be wrong.  A linear classifier is then trained on its posterior labels.
+far voters repeat one another, without a look at the given marks; so a wrong mark
+changes no label.  A linear classifier is then trained on its posterior labels.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import bounded_sample, whole_text
+from tidemark.session import checkpoint_dir
 
 WORDS = regex.compile(r"\p{L}+")
 #: Word beginnings of these lengths can become voters; so can whole words, written with END,
@@ -28,8 +29,8 @@ BEGINNINGS = (4, 5, 6, 7)
 END, DENSE = "$", "+"
 DENSE_SHARE = 0.004
 MOST_VOTERS = 200
-#: The largest share of wrong marks that the label model may assume in either class.
-MARKS_WRONG = 0.1
+#: Voters that must speak up for a text to count as toxic when the label model starts.
+FIRST_VOTES = 3
 PATTERNS = {
     "shouting": regex.compile(r"\b\p{Lu}{4,}(?:\W+\p{Lu}{4,}){2}"),
     "exclaiming": regex.compile(r"!{2,}"),
@@ -80,28 +81,24 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.bias + self.weights[self.voters(text)].sum()))))
 
 
-def posterior_labels(votes: np.ndarray, marks: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """The chance that each text is toxic, from the voters (rows of 0 and 1) and the given marks.
+def posterior_labels(votes: np.ndarray, rounds: int = 40) -> np.ndarray:
+    """The chance that each text is toxic, from the voters alone (rows of 0 and 1).
 
     Expectation maximisation estimates every voter's rate on toxic and clean
-    texts.  A voter's evidence is divided by how strongly it correlates with
-    others on texts of the same class, so repetitions of one signal count once.
-    A silent voter says nothing; a missing mark speaks for a clean text.
+    texts; silence is evidence too.  What a voter says is divided by the root of
+    its summed correlations with the voters, itself included, on texts of the
+    same class, as the spread of a sum of equal voters grows with that root.
     """
-    votes = np.column_stack([votes, marks]).astype(float)
-    chance = np.where(marks == 1, 0.95, 0.05)
+    chance = np.where(votes.sum(axis=1) >= FIRST_VOTES, 0.95, 0.05)
     for _ in range(rounds):
         rates, sizes = [], []
         for share in (1 - chance, chance):
             sizes.append(share.sum())
             rates.append((share @ votes + 0.5 * votes.mean(axis=0) + 1e-3) / (share.sum() + 0.5 + 2e-3))
-        rates[0][-1], rates[1][-1] = min(rates[0][-1], MARKS_WRONG), max(rates[1][-1], 1 - MARKS_WRONG)
         spread = votes - np.outer(1 - chance, rates[0]) - np.outer(chance, rates[1])
         spread /= np.maximum(np.sqrt((spread**2).sum(axis=0)), 1e-9)
-        say = 1 / np.maximum(1, np.where((r := spread.T @ spread) > 0.1, r, 0).sum(axis=1))
-        say[-1] = 1
-        odds = votes * (np.log(rates[1]) - np.log(rates[0]))
-        odds[:, -1] += (1 - votes[:, -1]) * (np.log1p(-rates[1][-1]) - np.log1p(-rates[0][-1]))
+        say = 1 / np.sqrt(np.maximum(1, np.where((r := spread.T @ spread) > 0.1, r, 0).sum(axis=1)))
+        odds = votes * (np.log(rates[1]) - np.log(rates[0])) + (1 - votes) * (np.log1p(-rates[1]) - np.log1p(-rates[0]))
         evidence = odds @ say + np.log(sizes[1] + 1) - np.log(sizes[0] + 1)
         chance = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
     return chance
@@ -125,12 +122,13 @@ def fit_linear(votes: np.ndarray, chance: np.ndarray, ridge: float = 1e-4, steps
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 1200, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Find voters and fit the classifier on at most about ``per_class`` texts of each class (0 and 1).
 
-    A term becomes a voter if its excess among toxic texts is far beyond chance.
-    Without labelled texts of both classes the model scores every text low.
+    A term becomes a voter if its excess among texts marked toxic is far beyond
+    chance; the marks serve for nothing else.  Without labelled texts of both classes the model scores every text low.
     """
+    checkpoint_dir(docs.sparkSession)
     labels = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
     chosen = F.broadcast(bounded_sample(labels, "toxic", "key", per_class))
-    rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).join(chosen, "key")
+    rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).join(chosen, "key").checkpoint()
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel()
@@ -156,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1200, key: str =
     votes = np.zeros((len(found), len(model.terms) + len(PATTERNS)))
     for i, v in enumerate(found["votes"]):
         votes[i, v] = 1
-    model.weights, model.bias = fit_linear(votes, posterior_labels(votes, found["toxic"].to_numpy()))
+    model.weights, model.bias = fit_linear(votes, posterior_labels(votes))
     return model
 
 

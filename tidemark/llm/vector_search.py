@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.session import checkpoint_dir
 
 PIVOTS, RINGS = 12, 6
-#: Vectors and queries that are multiplied in one go.
+#: Vectors and queries that are multiplied in one go.  Queries of a block are filed in the same ring, so they visit few others.
 BLOCK, QUERY_BLOCK = 8192, 2048
 SLACK = 1e-6
 
@@ -62,6 +62,11 @@ def _best(score: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int) -> tu
     return rows[chosen], columns[chosen]
 
 
+def _visited(stored: DataFrame, visits: DataFrame) -> DataFrame:
+    """The stored vectors, once for each block of queries that visits their slice of a ring."""
+    return stored.join(visits, ["ring", "slice"])
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` vectors of largest inner product: ``(query_id, rank, id, score)``.
 
@@ -94,16 +99,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     number, low, high = (rings[c].to_numpy() for c in ("ring", "low", "high"))
     slices = np.ceil(rings["size"].to_numpy() / BLOCK).astype(int)
     slice_count = F.element_at(F.create_map(*[F.lit(int(x)) for pair in zip(number, slices) for x in pair]), F.col("ring"))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     stored = index.select("id", "vector", "ring", F.pmod(F.xxhash64("id"), slice_count).cast("int").alias("slice"))
-    stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+
+    keys = ["ring", "slice", "block"]
 
     def reach(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How near each ring comes to each query, and the queries' squared lengths."""
         far = _distances(x, np.zeros(len(x)), pivots)[:, number // RINGS]
         return np.maximum(np.maximum(low - far, far - high), 0) * (1 - SLACK), (x**2).sum(axis=1)
 
+    @F.pandas_udf("int")
+    def home_ring(x: pd.Series) -> pd.Series:
+        return pd.Series(reach(_matrix(x))[0].argmin(axis=1).astype("i4"))
+
+    asked = queries.withColumn("home", home_ring("vector")).checkpoint()
+    asking = {r.home: -(-r["count"] // QUERY_BLOCK) for r in asked.groupBy("home").count().collect()}
+    if not asking:
+        return spark.createDataFrame([], "query_id long, rank int, id long, score long")
+    parts = F.element_at(F.create_map(*[F.lit(x) for pair in asking.items() for x in pair]), F.col("home"))
+    asked = asked.select("id", "vector", (F.col("home") + len(number) * F.pmod(F.xxhash64("id"), parts)).cast("int").alias("block"))
+
     def visits(choose):
         """One row for each query and slice of the rings that ``choose`` picks."""
 
@@ -125,10 +140,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         rows, columns = _best(score, ids, asking, k)
         return pd.DataFrame({"query_id": asking[rows], "id": ids[columns], "score": score[rows, columns].astype("int64")})
 
+    def blocks(choose):
+        """The slices that each block of queries visits, without the queries."""
+
+        def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for found in visits(choose)(batches):
+                yield found[keys].drop_duplicates()
+
+        return of
+
     def searched(who: DataFrame, choose) -> DataFrame:
-        keys = ["ring", "slice", "block"]
         visiting = who.mapInPandas(visits(choose), "id long, vector array<double>, block int, ring int, slice int")
-        return visiting.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score long")
+        sent = _visited(stored, who.mapInPandas(blocks(choose), "ring int, slice int, block int").distinct())
+        return visiting.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score long")
 
     def home(batch, gap, squares):
         return np.arange(len(number)) == gap.argmin(axis=1)[:, None]
