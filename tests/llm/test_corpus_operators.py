@@ -236,7 +236,7 @@ def test_vectors_go_only_to_query_blocks_that_visit_them(spark, monkeypatch):
         found.setdefault(r.query_id, []).append((-r.score, r.id))
     assert found == {q: sorted((-s, i) for i, s in enumerate((whole @ whole[q]).astype(int)) if i != q)[:5] for q in range(0, 1000, 9)}
     (at_home, blocks), (beyond, _) = sent
-    assert blocks >= 28 and at_home < 2 * 1000 and beyond < 0.5 * 1000 * blocks
+    assert blocks > 20 and at_home < 2 * 1000 and beyond < 0.5 * 1000 * blocks
 
 
 def said(conv, *texts):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.session import checkpoint_dir
 
 PIVOTS, RINGS = 12, 6
-#: Vectors and queries that are multiplied in one go.  Queries of a block are filed in the same ring, so they visit few others.
+#: Vectors and queries that are multiplied in one go.  Queries of a block are filed in the same or neighbouring rings.
 BLOCK, QUERY_BLOCK = 8192, 2048
 SLACK = 1e-6
 
@@ -113,11 +113,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pd.Series(reach(_matrix(x))[0].argmin(axis=1).astype("i4"))
 
     asked = queries.withColumn("home", home_ring("vector")).checkpoint()
-    asking = {r.home: -(-r["count"] // QUERY_BLOCK) for r in asked.groupBy("home").count().collect()}
+    asking = asked.groupBy("home").count().orderBy("home").collect()
     if not asking:
         return spark.createDataFrame([], "query_id long, rank int, id long, score long")
-    parts = F.element_at(F.create_map(*[F.lit(x) for pair in asking.items() for x in pair]), F.col("home"))
-    asked = asked.select("id", "vector", (F.col("home") + len(number) * F.pmod(F.xxhash64("id"), parts)).cast("int").alias("block"))
+    # Neighbouring rings with few queries share a block; a ring with many fills several.
+    before = np.cumsum([0, *(r["count"] for r in asking)])
+    dealt = [(F.lit(r.home), F.array(F.lit(int(n) // QUERY_BLOCK), F.lit(-(-r["count"] // QUERY_BLOCK)))) for r, n in zip(asking, before)]
+    place = F.element_at(F.create_map(*[x for pair in dealt for x in pair]), F.col("home"))
+    asked = asked.select("id", "vector", (place[0] + F.pmod(F.xxhash64("id"), place[1])).cast("int").alias("block"))
 
     def visits(choose):
         """One row for each query and slice of the rings that ``choose`` picks."""
