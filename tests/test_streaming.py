@@ -169,12 +169,45 @@ def test_keyed_state_ignores_chunk_sizes(spark, tmp_path):
     assert [(r.cycle_id, r.trades, r.volume) for r in found] == [(0, 20, 380.0), (1, 40, 780.0)]
 
 
+def _kept(spark, log_dir, checkpoint, latest_of):
+    latest = latest_of(market.read_log_stream(spark, log_dir, files_per_trigger=1))
+    market.run_to_end(status_stream.start(latest, checkpoint), timeout_s=600)
+    return status_stream.kept(spark, latest, checkpoint)
+
+
 def test_latest_status_stream(spark, tmp_path):
     log_dir = str(tmp_path / "log")
     _write_cycles(spark, log_dir, sorted(SCENARIO))
-    sink = status_stream.SnapshotSink(str(tmp_path / "status"))
-    source = market.read_log_stream(spark, log_dir, files_per_trigger=1)
-    market.run_to_end(sink.start(source, str(tmp_path / "status-ckpt")), timeout_s=600)
-    latest = {r.id: r.max_slippage_percentage for r in sink.latest(spark).collect()}
+    statuses = status_stream.status_table(_kept(spark, log_dir, str(tmp_path / "kept"), status_stream.latest_statuses))
+    latest = {r.id: r.max_slippage_percentage for r in statuses.collect()}
     assert latest == {"A-USD": 0.02, "B-USD": None, "C-EUR": 0.05, "D-USD": 0.02, "E-USD": None,
                       "Z-USD": 0.03, "F-GBP": 0.02}
+
+
+def test_market_board_resumes_with_the_same_rows(spark, tmp_path):
+    log_dir, checkpoint = str(tmp_path / "log"), str(tmp_path / "kept")
+
+    def board():
+        kept = _kept(spark, log_dir, checkpoint, status_stream.latest_trades_and_statuses)
+        return {(r.product_id, r.time.strftime("%H:%M"), r.last_size, r.quote_currency, r.max_slippage_percentage)
+                for r in status_stream.market_board(kept).collect()}
+
+    _write_cycles(spark, log_dir, [1, 2, 3])
+    before = board()
+    assert board() == before  # started again with nothing new
+    assert ("B-USD", "10:25", 16.0, "USD", None) in before
+    _write_cycles(spark, log_dir, [3, 5, 4])  # cycle 3 arrives twice, cycle 4 late
+    assert board() == {
+        ("A-USD", "09:00", 32.0, "USD", 0.02),  # the last to arrive, though an older trade
+        ("B-USD", "10:25", 16.0, "USD", None),
+        ("C-EUR", "09:10", 32.0, "EUR", 0.05),
+        ("D-USD", "10:06", 8.0, "USD", 0.02),
+        ("E-USD", "09:42", 4.0, "USD", None),
+        ("F-GBP", "11:30", None, "GBP", 0.02),
+        ("Z-USD", "09:43", 4.0, "USD", 0.03),
+    }
+
+
+def test_nothing_is_kept_before_the_first_batch(spark, tmp_path):
+    latest = status_stream.latest_trades_and_statuses(scenario_log(spark))
+    assert status_stream.market_board(status_stream.kept(spark, latest, str(tmp_path / "none"))).isEmpty()

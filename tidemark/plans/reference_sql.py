@@ -242,6 +242,19 @@ FROM (
 ) WHERE rn = 1
 """
 
+MARKET_BOARD_SQL = f"""
+WITH {PRICE_DECODED_CTE},
+latest AS ({LATEST_PRODUCT_STATUS_SQL}),
+last_trades AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY cycle_id DESC, "offset" DESC, partition DESC) AS rn
+  FROM price_decoded WHERE reason IS NULL AND product_id IS NOT NULL
+)
+SELECT t.product_id, t.price, t.last_size, t."time", t.side, t.best_bid, t.best_ask, t.open_24h,
+  l.quote_currency, l.status, l.max_slippage_percentage
+FROM last_trades t LEFT JOIN latest l ON t.product_id = l.id
+WHERE t.rn = 1
+"""
+
 STATUS_UPDATES_PER_CYCLE_SQL = f"""
 WITH {STATUS_DECODED_CTE}
 SELECT cycle_id, id, quote_currency, status, max_slippage_percentage, "offset"

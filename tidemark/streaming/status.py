@@ -1,78 +1,79 @@
-"""Latest product status kept as streaming state.
-
-``latest_status_updates`` is a streaming aggregation keyed by product id:
-the state store holds, per id, the whole status row with the greatest
-``(cycle_id, offset)``; keys never expire.  In update mode each trigger
-emits only the ids whose status arrived in it.  ``SnapshotSink`` merges
-those updates into a versioned snapshot table, one folder per micro-batch,
-so a retried micro-batch rewrites its own folder and a restart continues
-from the last complete snapshot.
+"""Latest rows per product, kept as streaming state.
+
+A stream of messages is reduced to one row per key, the last by arrival.  The
+state store is the only copy of these rows: the query has no output, and readers
+load the state of the last complete micro-batch from the query's checkpoint.  A
+query that is started again from its checkpoint continues from there.  Rows
+compare by their place in the log, so neither the order in which files are read
+nor a message that arrives twice changes the result.  Keys never expire.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import schemas
+from tidemark.functions import codec
 from tidemark.operators import decode
-from tidemark.streaming.market import path_exists
-
-STATE_COLUMNS = ["cycle_id", "offset", "partition"] + [c for c in schemas.STATUS_FIELDS if c != "id"]
-
-
-def latest_status_updates(log: DataFrame) -> DataFrame:
-    """Per id, the latest whole status row; a streaming or batch aggregation."""
-    rows = decode.decode_statuses(log).where(F.col("id").isNotNull())
-    order = F.struct("cycle_id", "offset", "partition")
-    latest = rows.groupBy("id").agg(F.max_by(F.struct(*STATE_COLUMNS), order).alias("_row"))
-    return latest.select("id", *[F.col("_row")[c].alias(c) for c in STATE_COLUMNS])
-
-
-class SnapshotSink:
-    """``foreachBatch`` sink merging per-id updates into a versioned snapshot table."""
-
-    def __init__(self, work_dir: str):
-        self.work_dir = work_dir.rstrip("/")
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.work_dir}/snapshot/batch={batch_id}"
-
-    def read(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if batch_id < 0:
-            return None
-        if not path_exists(spark, f"{self.path(batch_id)}/_SUCCESS"):
-            raise RuntimeError(f"snapshot of micro-batch {batch_id} is missing under {self.work_dir}")
-        return spark.read.parquet(self.path(batch_id))
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        prev = self.read(spark, int(batch_id) - 1)
-        merged = updates if prev is None else prev.join(updates.select("id"), "id", "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(self.path(int(batch_id)))
-
-    def start(self, log_stream: DataFrame, checkpoint: str, available_now: bool = True):
-        writer = (
-            latest_status_updates(log_stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self)
-            .option("checkpointLocation", checkpoint)
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-        return writer.start()
-
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The snapshot after the newest complete micro-batch."""
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.work_dir}/snapshot")
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        done = [
-            int(st.getPath().getName().split("=", 1)[1])
-            for st in (fs.listStatus(root) if fs.exists(root) else [])
-            if st.getPath().getName().startswith("batch=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        ]
-        if not done:
-            empty = latest_status_updates(spark.createDataFrame([], schemas.ENVELOPE))
-            return empty
-        return self.read(spark, max(done))
+from tidemark.sources.cycle_log import path_exists
+
+ARRIVAL = ["cycle_id", "offset", "partition"]
+STATUS_COLUMNS = [c for c in schemas.STATUS_FIELDS if c != "id"]
+#: What the board shows of a product's latest trade and of its latest status.
+TRADE_ON_BOARD = ["price", "last_size", "time", "side", "best_bid", "best_ask", "open_24h"]
+STATUS_ON_BOARD = ["quote_currency", "status", "max_slippage_percentage"]
+
+
+def latest_rows(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Per key, the last row by arrival as the struct ``row``; for streams and tables."""
+    return rows.groupBy(*keys).agg(F.max(F.struct(*ARRIVAL, *columns)).alias("row"))
+
+
+def latest_statuses(log: DataFrame) -> DataFrame:
+    """The latest whole status row of each product id."""
+    return latest_rows(decode.decode_statuses(log).where("id IS NOT NULL"), ["id"], STATUS_COLUMNS)
+
+
+def latest_trades_and_statuses(log: DataFrame) -> DataFrame:
+    """The latest trade and the latest status of each product, as one row for each ``topic``."""
+    decoded = decode.demux_with_reason(log).where("reason IS NULL")
+
+    def typed(wire: str, schema: T.StructType, name: str) -> Column:
+        return codec.convert_field(F.col(wire)[name], schema[name]).alias(name)
+
+    is_trade = F.col("topic") == "price"
+    rows = decoded.select(
+        *ARRIVAL,
+        "topic",
+        F.when(is_trade, typed("_pp", schemas.PRICE, "product_id")).otherwise(typed("_sp", schemas.STATUS, "id")).alias("product_id"),
+        F.when(is_trade, F.struct(*[typed("_pp", schemas.PRICE, c) for c in TRADE_ON_BOARD])).alias("trade"),
+        F.when(~is_trade, F.struct(*[typed("_sp", schemas.STATUS, c) for c in STATUS_ON_BOARD])).alias("product"),
+    )
+    return latest_rows(rows.where("product_id IS NOT NULL"), ["product_id", "topic"], ["trade", "product"])
+
+
+def start(latest: DataFrame, checkpoint: str, available_now: bool = True):
+    """Start the query that keeps ``latest``, the rows of a stream by ``latest_rows``."""
+    writer = latest.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")).start()
+
+
+def kept(spark: SparkSession, latest: DataFrame, checkpoint: str) -> DataFrame:
+    """The rows of ``latest`` after the last complete micro-batch; none before the first."""
+    if not path_exists(spark, f"{checkpoint}/state/0/_metadata/metadata"):
+        return spark.createDataFrame([], latest.schema)
+    return spark.read.format("statestore").load(checkpoint).select("key.*", F.col("value.max").alias("row"))
+
+
+def status_table(latest: DataFrame) -> DataFrame:
+    """Kept statuses as one row per ``id`` with the place in the log each comes from."""
+    return latest.select("id", "row.*")
+
+
+def market_board(latest: DataFrame) -> DataFrame:
+    """Each traded product's latest trade and quote beside its latest status, from the kept rows of both."""
+    both = latest.groupBy("product_id").agg(F.max("row.trade").alias("trade"), F.max("row.product").alias("product"))
+    traded = both.where("trade IS NOT NULL")
+    return traded.select("product_id", "trade.*", "product.*")
