@@ -219,8 +219,14 @@ def stale_currency_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.stale_currency_summaries(_log(spark, tables_dir), _cycles(spark, tables_dir))
 
 
-def summary_ndjson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.ndjson_lines(summary_backfill(spark, tables_dir))
+def summary_ndjson_export(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every emitted summary as a line of JSON, one folder per cycle, and return the lines written.
+
+    Without ``folder``, they go to a new one under the session's checkpoint folder.
+    """
+    folder = folder or f"{checkpoint_dir(spark)}/summaries-{uuid.uuid4().hex}"
+    summary.write_ndjson_by_cycle(summary.ndjson_lines(summary_backfill(spark, tables_dir)), folder)
+    return summary.read_ndjson_by_cycle(spark, folder)
 
 
 def summary_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 from datetime import timedelta
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import clock as clk
@@ -238,11 +238,22 @@ def ndjson_lines(summaries: DataFrame) -> DataFrame:
 
 
 def write_ndjson_by_cycle(lines: DataFrame, path: str) -> None:
-    """Write the lines as text, one folder per cycle (``cycle_id=N``)."""
+    """Write the lines as text, one folder per cycle (``cycle_id=N``).
+
+    Cycles that ``lines`` doesn't hold stay as they are, and writing a cycle
+    again replaces its folder.
+    """
     (
         lines.select("cycle_id", "line")
+        .repartition("cycle_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("cycle_id")
         .text(path)
     )
+
+
+def read_ndjson_by_cycle(spark: SparkSession, path: str) -> DataFrame:
+    """The lines written by ``write_ndjson_by_cycle``, with the cycle and currency of each."""
+    lines = spark.read.schema("value string, cycle_id long").text(path)
+    return lines.select("cycle_id", F.get_json_object("value", "$.quote_currency").alias("quote_currency"), F.col("value").alias("line"))
