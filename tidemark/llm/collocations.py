@@ -27,6 +27,8 @@ PIECE_ENDS, BETWEEN = b".,;:!?\n\x0b\x0c\r", b" \t"
 SUBTREE = 1_000_000
 LEAF = np.dtype([("first", "u8"), ("second", "u8"), ("third", "u8"), ("count", "u8")])
 UNKNOWN = "und"
+#: Parts in which a language's phrases are ranked before the best of all parts meet.
+RANKED_PARTS = 256
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -190,8 +192,10 @@ def collocations(docs: DataFrame, limit: int, least: int = 10, covered: int = 50
     )
 
     columns = ["lang", "w1", "w2", "w3", "a", "l", "r", "score"]
-    strength = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    best = of_two.select(columns).unionByName(of_three.select(columns)).withColumn("place", F.rank().over(strength)).where(F.col("place") <= limit)
+    best = of_two.select(columns).unionByName(of_three.select(columns)).withColumn("part", F.pmod(F.xxhash64("w1", "w2", "w3"), F.lit(RANKED_PARTS)))
+    for together in (["lang", "part"], ["lang"]):
+        strength = Window.partitionBy(together).orderBy(F.desc("score"), F.desc("a"))
+        best = best.withColumn("place", F.rank().over(strength)).where(F.col("place") <= limit)
     for i in (1, 2, 3):
         spelled = words.select("lang", F.col("code").alias(f"w{i}"), F.col("word").alias(f"word{i}"))
         best = best.join(spelled, ["lang", f"w{i}"], "left")
