@@ -71,6 +71,24 @@ def test_packing_places_every_token_once(spark, in_one_pass):
         assert [r.offset for r in own] == list(np.cumsum([0, *(r.length for r in own)])[:-1])
 
 
+def test_packing_limits_loss_apart_from_length(spark):
+    """Instructions of many lengths, of whose tokens only the replies carry loss."""
+    rng = random.Random(5)
+    shares = [None, 0.0, 1.0] + [rng.choice([0.05, 0.2, 0.5, 0.9]) for _ in range(600)]
+    rows = [(i, np.arange(rng.randrange(1, 300), dtype="<u4").tobytes(), s) for i, s in enumerate(shares)]
+    limits = packing.Limits(tokens=1000, segments=12, loss_tokens=400)
+    table = spark.createDataFrame([(i, bytearray(x), s) for i, x, s in rows], "doc_id long, token_ids binary, reply_share double").coalesce(1)
+    found = packing.pack(table, limits, loss_share="reply_share").toPandas()
+    assert found.groupby("doc_id")["length"].sum().to_dict() == {i: len(x) // 4 for i, x, _ in rows}
+    share = found["doc_id"].map(dict(enumerate(1.0 if s is None else s for s in shares)))
+    found["loss"] = np.ceil(found["length"] * share)
+    full = found.groupby("sequence_id").agg(tokens=("length", "sum"), loss=("loss", "sum"), pieces=("length", "size"))
+    assert full["tokens"].max() <= 1000 and full["loss"].max() <= 400 and full["pieces"].max() <= 12
+    assert (full["tokens"] > 400).mean() > 0.9  # prompts fill the room that replies may not
+    least = max(full["tokens"].sum() / 1000, full["loss"].sum() / 400, full["pieces"].sum() / 12)
+    assert len(full) <= 1.2 * least + 1  # tokens and loss are about equally scarce here
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     texts = ODD + [prose(i % 40, 300) + (f" end{i}" if i % 3 else "") for i in range(160)]
     rows = simhash.near_duplicates(made(spark, texts), 4, 4).collect()
