@@ -89,6 +89,13 @@ def test_packing_limits_loss_apart_from_length(spark):
     assert len(full) <= 1.2 * least + 1  # tokens and loss are about equally scarce here
 
 
+def test_fingerprints_under_all_their_triples_are_not_broadcast(spark, capsys):
+    frame = spark.createDataFrame([(x,) for x in range(9)], "fingerprint long")
+    simhash.link_fingerprints(frame, 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     texts = ODD + [prose(i % 40, 300) + (f" end{i}" if i % 3 else "") for i in range(160)]
     rows = simhash.near_duplicates(made(spark, texts), 4, 4).collect()
