@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +212,13 @@ def test_market_board_resumes_with_the_same_rows(spark, tmp_path):
 def test_nothing_is_kept_before_the_first_batch(spark, tmp_path):
     latest = status_stream.latest_trades_and_statuses(scenario_log(spark))
     assert status_stream.market_board(status_stream.kept(spark, latest, str(tmp_path / "none"))).isEmpty()
+
+
+def test_many_tasks_can_read_one_file_of_the_log(spark, tmp_path):
+    log = spark.range(40_000).selectExpr(
+        "cast(null as binary) key", "cast(array_join(transform(sequence(1, 20), i -> sha2(concat(id, '-', i), 256)), '') as binary) value", "'price' topic", "0 partition",
+        "id offset", "timestamp_seconds(id) timestamp", "1L cycle_id",
+    )
+    market.append_to_file_log(log.coalesce(1), str(tmp_path / "log"))
+    (file,) = (tmp_path / "log").glob("*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups > 2
