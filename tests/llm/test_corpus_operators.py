@@ -347,3 +347,16 @@ def test_toxicity_on_held_out_labels(spark, corpus):
     caught = misled["score"] >= 0.7
     assert (caught & toxic).sum() > 0.85 * toxic.sum() and (caught & ~toxic).sum() <= 0.01 * (~toxic).sum()
     assert toxicity.score(docs.limit(2), toxicity.train(docs, labels.limit(0))).first().score < 0.7
+
+
+def test_rare_vocabularies_count_as_toxic_too(spark):
+    """Insults here are made-up words.  One group of texts has very many of them, the other a single one."""
+    common = [f"{a}{b}zorg{c}" for a in "bdfgk" for b in "aeiou" for c in ("ul", "em")]
+    rows = []
+    for i in range(600):
+        plain = [f"word{(i * 7 + j) % 50}" for j in range(30)]
+        insults = [common[(i + 5 * j) % 50] for j in range(20)] if i % 4 == 1 else ["quintrax"] if i % 12 == 3 else []
+        rows.append((i, " ".join(plain + insults), int(bool(insults))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score(docs, toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))).collect()
+    assert all((r.score >= 0.7) == (r.toxic == 1) for r in found)
