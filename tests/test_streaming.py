@@ -139,6 +139,18 @@ def test_cycles_in_several_files_stay_together(spark, tmp_path):
     assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
 
 
+def test_backlog_is_cut_into_sets_in_one_pass(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda c: read.add(1) or c, "long").asNondeterministic()
+    log, log_dir = scenario_log(spark), str(tmp_path / "log")
+    cycle_log.append_cycle_ranges(log.withColumn("cycle_id", seen("cycle_id")), log_dir, [2, 3, 5])
+    assert read.value == log.count()
+    sets = cycle_log.announced(spark, log_dir)
+    held = [cycle_log.read_sets(spark, sets.where(F.col("name") == r.name)) for r in sets.orderBy("name").collect()]
+    assert [sorted({r.cycle_id for r in h.collect()}) for h in held] == [[1, 2], [3], [4, 5]]
+    assert as_set(cycle_log.read_sets(spark, sets)) == as_set(log.select(cycle_log.schemas.ENVELOPE.names))
+
+
 def test_sources_without_cycles_get_one_per_batch(spark, tmp_path):
     log = scenario_log(spark)
     times = iter([SCENARIO_CLOCK[c] for c in (1, 2, 3, 3, 4, 5)])
