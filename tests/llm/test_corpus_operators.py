@@ -96,6 +96,14 @@ def test_fingerprints_under_all_their_triples_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fingerprints_are_spread_before_they_become_many_rows(spark, capsys):
+    frame = spark.createDataFrame([(x,) for x in range(9)], "fingerprint long").coalesce(1)
+    simhash.link_fingerprints(frame, 4).explain()
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spread = [line for line in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert spread and all(f", {parts})" in line and "hashpartitioning(fingerprint" in line for line in spread)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     texts = ODD + [prose(i % 40, 300) + (f" end{i}" if i % 3 else "") for i in range(160)]
     rows = simhash.near_duplicates(made(spark, texts), 4, 4).collect()
