@@ -104,6 +104,15 @@ def test_fingerprints_are_spread_before_they_become_many_rows(spark, capsys):
     assert spread and all(f", {parts})" in line and "hashpartitioning(fingerprint" in line for line in spread)
 
 
+def test_groups_of_all_documents_are_not_broadcast(spark, capsys):
+    found = simhash.near_duplicates(made(spark, [prose(i, 40) for i in range(6)]), 4, 4)
+    found.collect()  # Spark settles its joins while it runs
+    found.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    grown = [line for line in final.splitlines() if "Join" in line and "LeftOuter" not in line]
+    assert len(grown) == 2 and all("SortMergeJoin" in line for line in grown)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     texts = ODD + [prose(i % 40, 300) + (f" end{i}" if i % 3 else "") for i in range(160)]
     rows = simhash.near_duplicates(made(spark, texts), 4, 4).collect()
