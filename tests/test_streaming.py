@@ -139,6 +139,18 @@ def test_cycles_in_several_files_stay_together(spark, tmp_path):
     assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
 
 
+def test_all_tasks_can_share_a_set(spark, tmp_path):
+    """Messages of random bytes, made up for this test, in one file of about 12 MB."""
+    log = scenario_log(spark).limit(1).withColumn("value", F.explode(F.sequence(F.lit(1), F.lit(12_000)))).coalesce(1)
+    log = log.withColumn("value", F.encode(F.randstr(F.lit(1000), F.lit(7)), "utf-8"))
+    cycle_log.append_cycle_ranges(log, str(tmp_path / "ranges"), [])
+    cycle_log.append_cycles(log, str(tmp_path / "cycles"), "all")
+    for folder in ("ranges", "cycles"):
+        (file,) = (tmp_path / folder / "messages").rglob("*.parquet")
+        parts = pq.ParquetFile(file).metadata
+        assert parts.num_row_groups >= 4 and max(parts.row_group(i).num_rows for i in range(parts.num_row_groups)) <= 4000
+
+
 def test_backlog_is_cut_into_sets_in_one_pass(spark, tmp_path):
     read = spark.sparkContext.accumulator(0)
     seen = F.udf(lambda c: read.add(1) or c, "long").asNondeterministic()
