@@ -139,6 +139,16 @@ def test_cycles_in_several_files_stay_together(spark, tmp_path):
     assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
 
 
+def test_trades_are_decoded_once_per_micro_batch(spark, tmp_path, monkeypatch):
+    decoded, plain = spark.sparkContext.accumulator(0), market.decode.decode_prices
+    seen = F.udf(lambda p: decoded.add(1) or p, "string").asNondeterministic()
+    monkeypatch.setattr(market.decode, "decode_prices", lambda log: plain(log).withColumn("product_id", seen("product_id")))
+    job = market.MarketStream(str(tmp_path / "run"), market.poll_cycle_clock(scenario_poll_cycles(spark)))
+    job(scenario_log(spark), 0)
+    assert decoded.value == sum(topic == "price" for messages in SCENARIO.values() for topic, _, _ in messages)
+    assert as_set(job.summaries(spark)) == SCENARIO_SUMMARIES
+
+
 def test_all_tasks_can_share_a_set(spark, tmp_path):
     """Messages of random bytes, made up for this test, in one file of about 12 MB."""
     log = scenario_log(spark).limit(1).withColumn("value", F.explode(F.sequence(F.lit(1), F.lit(12_000)))).coalesce(1)
